@@ -117,6 +117,29 @@ PAYMENT_FIELDS = (
 )
 
 
+# The panel's columns in table order with their Spark SQL types.  The export files carry the
+# same columns without the two load-bookkeeping columns (src_row, loaded_at).
+_STRING_FLAGS = (
+    "First_product_dt", "Last_product_dt", "CreditCard_CoBranding", "Package_Active",
+    "Loan_Active", "Mortgage_Active", "CreditCard_Active", "SavingAccount_Active_ARG",
+    "SavingAccount_Active_DOLLAR", "DebitCard_Active", *INSURANCE_FIELDS, "CreditCard_Premium",
+    "SavingAccount_Active_ARG_Salary", "Investment_Active", "Mobile", "Email", "Sex",
+    "Client_Age_grp", "Region", "CreditCard_Product",
+)
+PANEL_COLUMNS = (
+    ("client_id", "bigint"), ("Month", "date"), ("src_row", "bigint"), ("loaded_at", "timestamp"),
+    ("Target", "bigint"),
+    *[(c, "string") for c in _STRING_FLAGS],
+    *[(c, "bigint") for c in OPERATION_FIELDS],
+    ("SavingAccount_Debits_Transactions", "double"),
+    ("SavingAccount_Credits_Transactions", "bigint"),
+    ("SavingAccount_Transfer_Transactions", "bigint"),
+    ("CreditCard_Payment_External", "double"),
+    *[(c, "double") for c in MONEY_FIELDS],
+)
+EXPORT_COLUMNS = tuple((c, t) for c, t in PANEL_COLUMNS if c not in ("src_row", "loaded_at"))
+
+
 def add_months(day: dt.date, n: int) -> dt.date:
     """First-of-month arithmetic on Python dates."""
     k = day.year * 12 + day.month - 1 + n
