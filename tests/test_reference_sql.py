@@ -12,6 +12,7 @@ from tests.oracle import assert_same
 JOB_MODULES = [
     "panelforge.plans.panel_jobs",
     "panelforge.plans.profile_jobs",
+    "panelforge.plans.ranking_jobs",
 ]
 
 
