@@ -13,6 +13,7 @@ JOB_MODULES = [
     "panelforge.plans.panel_jobs",
     "panelforge.plans.profile_jobs",
     "panelforge.plans.ranking_jobs",
+    "panelforge.plans.selection_jobs",
 ]
 
 
