@@ -14,6 +14,7 @@ JOB_MODULES = [
     "panelforge.plans.profile_jobs",
     "panelforge.plans.ranking_jobs",
     "panelforge.plans.selection_jobs",
+    "panelforge.plans.export_jobs",
 ]
 
 
