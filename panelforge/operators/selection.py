@@ -63,6 +63,65 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def correlation_pairs_gram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Same result as :func:`correlation_pairs`, for many columns.
+
+    Values are centred on their column means (one aggregate), then each partition builds the
+    pairwise-complete sums for all pairs at once with numpy matrix products over Arrow
+    batches: counts ``M'M``, sums ``X'M``, squares ``(X*X)'M`` and cross products ``X'X``,
+    where ``M`` masks nulls and ``X`` holds centred values with nulls as 0.  Each partition
+    emits one row per pair, and one aggregate sums them.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    cols = list(cols)
+    p = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_{i}") for i, c in enumerate(cols)]).first()
+    centre = [0.0 if means[i] is None else float(means[i]) for i in range(p)]
+    x = df.select(*[(F.col(c).cast("double") - F.lit(centre[i])).alias(f"_{i}") for i, c in enumerate(cols)])
+    iu, ju = np.triu_indices(p, k=1)
+    out_schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+
+    def partials(batches):
+        n = np.zeros((p, p)); sx = np.zeros((p, p)); sxx = np.zeros((p, p)); sxy = np.zeros((p, p))
+        seen = False
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            seen = True
+            mat = np.column_stack([
+                rb.column(k).to_numpy(zero_copy_only=False).astype("float64") for k in range(p)
+            ])
+            mask = ~np.isnan(mat)
+            m = mask.astype("float64")
+            z = np.where(mask, mat, 0.0)
+            n += m.T @ m
+            sx += z.T @ m
+            sxx += (z * z).T @ m
+            sxy += z.T @ z
+        if seen:
+            yield pa.RecordBatch.from_pydict({
+                "i": pa.array(iu, pa.int32()), "j": pa.array(ju, pa.int32()),
+                "n": n[iu, ju], "sx": sx[iu, ju], "sy": sx.T[iu, ju],
+                "sxx": sxx[iu, ju], "syy": sxx.T[iu, ju], "sxy": sxy[iu, ju],
+            })
+
+    sums = x.mapInArrow(partials, out_schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
+    )
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+    r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), F.abs(cov / F.sqrt(vx * vy)))
+    names = F.array(*[F.lit(c) for c in cols])
+    return sums.select(
+        F.element_at(names, F.col("i") + 1).alias("column_a"),
+        F.element_at(names, F.col("j") + 1).alias("column_b"),
+        F.coalesce(F.least(r, F.lit(1.0)), F.lit(0.0)).alias("abs_corr"),
+    )
+
+
 def correlated_columns(pairs: DataFrame, threshold: float = 0.80) -> DataFrame:
     """Columns with an earlier column correlated strictly above ``threshold`` (order-dependent:
     an already-dropped earlier column still eliminates later ones)."""

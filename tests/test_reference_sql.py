@@ -15,6 +15,7 @@ JOB_MODULES = [
     "panelforge.plans.ranking_jobs",
     "panelforge.plans.selection_jobs",
     "panelforge.plans.export_jobs",
+    "panelforge.plans.abt_jobs",
 ]
 
 
