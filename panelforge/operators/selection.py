@@ -146,6 +146,8 @@ def standardize_expr(c: str, mean: float | None, std: float | None):
 
 def category_fit(df: DataFrame, cols: Sequence[str], max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each text column (distinct runs map-side first)."""
+    if not cols:
+        return {}
     long = df.select(*cols).unpivot([], list(cols), "column", "value").where(F.col("value").isNotNull())
     found = long.distinct().groupBy("column").agg(
         F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("value")).alias("values")
@@ -157,9 +159,29 @@ def category_fit(df: DataFrame, cols: Sequence[str], max_categories: int = MAX_C
     return {c: got.get(c, []) for c in cols}
 
 
+def one_hot_names(categories: dict[str, list[str]], sep: str = "_") -> dict[tuple[str, str], str]:
+    """Column names for the indicators: ``{col}{sep}{value}`` with characters other than
+    letters, digits and '_' replaced, made unique ignoring case (Spark resolves names
+    case-insensitively, and values such as 'F' and 'f' are distinct categories)."""
+    import re
+
+    used, out = set(), {}
+    for c, values in categories.items():
+        for v in values:
+            base = re.sub(r"[^0-9A-Za-z_]", "_", f"{c}{sep}{v}")
+            name, k = base, 1
+            while name.lower() in used:
+                k += 1
+                name = f"{base}_{k}"
+            used.add(name.lower())
+            out[(c, v)] = name
+    return out
+
+
 def one_hot_exprs(categories: dict[str, list[str]], sep: str = "_") -> list:
     """One 0/1 column per (column, category); null matches no category."""
+    names = one_hot_names(categories, sep)
     return [
-        F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)).alias(f"{c}{sep}{v}")
+        F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0)).alias(names[(c, v)])
         for c, values in categories.items() for v in values
     ]

@@ -7,6 +7,9 @@ Plan, whatever the number of money fields:
 3. one global aggregate for the sixteen money caps               -- a few scalars to the driver
 4. one per-client aggregate for every feature                    -- reuses shuffle 2's partitioning
 
+Besides the anchor-month activity, each activity column is also summarised over the feature
+months (mean, min, max): the propensity signal lives in sustained activity, not in one month.
+
 The price index is a size-checked broadcast.  Anchor-month attributes, repair values from the
 repair month, first non-null values and all 224 statistics are conditional aggregates in
 step 4, so the panel is never joined to itself.
@@ -50,6 +53,9 @@ ACTIVITY_FAMILIES = (
     ("Payments", PAYMENT_FIELDS),
 )
 ANCHOR_RAW = (*OPERATION_FIELDS, *TRANSACTION_FIELDS, "CreditCard_Payment_External", "Package_Active")
+# Monthly activity summarised per client over the feature months (mean, min, max).
+ACTIVITY_FIELDS = (*OPERATION_FIELDS, *TRANSACTION_FIELDS, "CreditCard_Payment_External")
+ACTIVITY_STATS = (("mean", F.avg), ("min", F.min), ("max", F.max))
 
 
 @dataclass(frozen=True)
@@ -131,6 +137,7 @@ def abt_aggregates(spec: PanelSpec, options: AbtOptions) -> list[Column]:
     repair = anchor if options.leak_free else spec.repair_period
     aggs = [F.max("TGT").cast("int").alias("TGT")]
     aggs += [_at(anchor, c).alias(c) for c in activity_names()]
+    aggs += [fn(F.col(c)).cast("double").alias(f"{c}_{name}") for c in ACTIVITY_FIELDS for name, fn in ACTIVITY_STATS]
     identity = [c for c in IDENTITY_COLUMNS if c not in ("client_id", "Region", "CreditCard_Product")]
     aggs += [_at(anchor, c).alias(f"id_{c}") for c in identity]
     aggs += [_at(repair, "Region").alias("_region_r"), _at(repair, "CreditCard_Product").alias("_product_r")]
@@ -143,6 +150,10 @@ def abt_aggregates(spec: PanelSpec, options: AbtOptions) -> list[Column]:
     return aggs
 
 
+def activity_stat_names() -> list[str]:
+    return [f"{c}_{name}" for c in ACTIVITY_FIELDS for name, _ in ACTIVITY_STATS]
+
+
 def identity_columns() -> list[Column]:
     """Identity features from the per-client aggregate's anchor values."""
     cols = []
@@ -198,7 +209,8 @@ def build_abt(records: DataFrame, price_index: DataFrame, spec: PanelSpec = BANK
     rows = cleaned_money(cp, price_index, spec, options.sigmas).select("*", *activity_columns())
     per_client = rows.groupBy(spec.entity).agg(*abt_aggregates(spec, options))
     return per_client.select(
-        spec.entity, *activity_names(), "TGT", *identity_columns(), *money_names(spec)
+        spec.entity, *activity_names(), *activity_stat_names(), "TGT", *identity_columns(),
+        *money_names(spec)
     )
 
 
