@@ -31,9 +31,10 @@ def leak_free_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, data_dir: str) -> pm.Encoded:
-    """Leak-free features pruned of constant and correlated columns (no label is used), then
-    encoded and split.  Pruning first keeps fits fast and less prone to overfit."""
-    return pm.prepare(prune_and_encode(leak_free_table(spark, data_dir)))
+    """Leak-free features encoded and split.  The table is not pruned here: pruning by
+    pairwise correlation drops the per-client activity summaries that carry most of the
+    signal, and trees cope with correlated inputs on their own."""
+    return pm.prepare(leak_free_table(spark, data_dir))
 
 
 def _fit_and_save(spark, enc: pm.Encoded, name: str, **params):
