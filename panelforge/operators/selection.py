@@ -39,6 +39,11 @@ def drop_constant(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return df.drop(*constant_columns(df, cols))
 
 
+# Above this many pairs, one aggregate expression per pair outgrows code generation; the
+# matrix-product form below takes over.
+MAX_EXPRESSION_PAIRS = 64
+
+
 def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_a, column_b, abs_corr)`` for every pair a before b, pairwise complete.
 
@@ -49,6 +54,8 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
     if not pairs:
         return df.sparkSession.createDataFrame([], "column_a string, column_b string, abs_corr double")
+    if len(pairs) > MAX_EXPRESSION_PAIRS:
+        return correlation_pairs_gram(df, cols)
     aggs = []
     for k, (a, b) in enumerate(pairs):
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
@@ -77,8 +84,19 @@ def correlation_pairs_gram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     cols = list(cols)
     p = len(cols)
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_{i}") for i, c in enumerate(cols)]).first()
-    centre = [0.0 if means[i] is None else float(means[i]) for i in range(p)]
+    stats = df.agg(*[
+        e for i, c in enumerate(cols)
+        for e in (F.avg(F.col(c).cast("double")).alias(f"m{i}"), F.min(F.col(c).cast("double")).alias(f"lo{i}"),
+                  F.max(F.col(c).cast("double")).alias(f"hi{i}"))
+    ]).first()
+
+    def shift(i):
+        # The mean, except for a constant column, where its value makes every centred entry 0.
+        if stats[f"m{i}"] is None:
+            return 0.0
+        return float(stats[f"lo{i}"]) if stats[f"lo{i}"] == stats[f"hi{i}"] else float(stats[f"m{i}"])
+
+    centre = [shift(i) for i in range(p)]
     x = df.select(*[(F.col(c).cast("double") - F.lit(centre[i])).alias(f"_{i}") for i, c in enumerate(cols)])
     iu, ju = np.triu_indices(p, k=1)
     out_schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
