@@ -7,7 +7,7 @@ map-side combining, so no profile ever gathers a whole column in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,10 +102,29 @@ COUNT_UNIQUE_VALUES_SQL = "\nUNION ALL\n".join(
 def count_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values per column, null counting as one more value."""
     panel = read_panel(spark, data_dir)
-    wide = panel.agg(*[F.count_distinct(F.struct(F.col(c))).alias(c) for c in panel.columns])
-    rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("distinct_values"))
-                     for c in panel.columns])
-    return wide.select(F.inline(rows))
+    return distinct_counts(panel, panel.columns)
+
+
+def _distinct_key(df: DataFrame, c: str) -> Column:
+    """A text key equal for equal values: -0.0 folds into 0.0 as in grouping, null stays null."""
+    kind = df.schema[c].dataType
+    col = F.col(c) + F.lit(0.0) if isinstance(kind, (T.DoubleType, T.FloatType)) else F.col(c)
+    return col.cast("string")
+
+
+def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``(column, distinct_values)`` with null as one more value.
+
+    The table is unpivoted to narrow ``(column, value)`` rows and made distinct (partial
+    distinct in every task before the shuffle), then counted per column: one shuffle of the
+    distinct pairs, however many columns, instead of one distinct aggregate per column.
+    """
+    long = df.select(*[_distinct_key(df, c).alias(c) for c in cols]).unpivot(
+        [], cols, "column", "value")
+    counts = long.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values"))
+    order = F.array(*[F.lit(c) for c in cols])
+    return counts.select("column", F.col("distinct_values").cast("long")).orderBy(
+        F.array_position(order, F.col("column")))
 
 
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
