@@ -15,7 +15,7 @@ from panelforge.operators import evaluation
 from panelforge.plans import abt
 from panelforge.plans.abt_jobs import prune_and_encode
 from panelforge.plans.common import cohort, price_index, records
-from panelforge.session import output_path
+from panelforge.session import materialize, output_path
 from panelforge.spec import BANK_PANEL
 
 SPEC = BANK_PANEL
@@ -108,7 +108,7 @@ def select_boost_rounds(spark: SparkSession, data_dir: str, depth: int = 4, rate
     enc = encoded(spark, data_dir)
     model = pm.gbt(depth=depth, rate=rate, rounds=max(ROUND_CANDIDATES)).fit(
         enc.table.where(F.col("split") == "train"))
-    scored = pm.prefix_scores(model, enc.table.where(F.col("split") == "test"), ROUND_CANDIDATES)
+    scored = materialize(pm.prefix_scores(model, enc.table.where(F.col("split") == "test"), ROUND_CANDIDATES))
     aucs = [evaluation.roc_auc(scored, f"p_{k}", "TGT").first()["auc"] for k in ROUND_CANDIDATES]
     best = max(range(len(aucs)), key=lambda i: (aucs[i] if aucs[i] is not None else -1.0, -i))
     rows = [(k, a, i == best) for i, (k, a) in enumerate(zip(ROUND_CANDIDATES, aucs))]
@@ -140,7 +140,7 @@ def propensity_model_report(spark: SparkSession, data_dir: str, depths=DEPTHS, r
     train = enc.table.where(F.col("split") == "train")
     test = enc.table.where(F.col("split") == "test")
     model = pm.gbt(depth=depth, rate=rate, rounds=max(ROUND_CANDIDATES)).fit(train)
-    scored = pm.prefix_scores(model, test, ROUND_CANDIDATES)
+    scored = materialize(pm.prefix_scores(model, test, ROUND_CANDIDATES))
     aucs = [evaluation.roc_auc(scored, f"p_{k}", "TGT").first()["auc"] or 0.0 for k in ROUND_CANDIDATES]
     rounds = ROUND_CANDIDATES[max(range(len(aucs)), key=lambda i: (aucs[i], -i))]
     final = pm.gbt(depth=depth, rate=rate, rounds=rounds).fit(train)
