@@ -96,13 +96,14 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(buckets: DataFrame, order: F.Column) -> DataFrame:
-    """``(a, b)``: each bucket's centre, the first in ``order``, with every other member that is
-    in another component and near enough in size."""
-    centres = buckets.groupBy("key").agg(
-        F.min(F.struct(order.alias("o"), "id", "n", "component")).alias("c"),
-        F.min("component").alias("low"), F.max("component").alias("high"),
-    ).where("low < high").select(
-        "key", F.col("c.id").alias("a"), F.col("c.n").alias("an"), F.col("c.component").alias("ac"))
+    """``(a, b)``: each bucket's centre with every member that is in another component and near
+    enough in size.  The centre is the first in ``order`` of the bucket's largest component, so a
+    few stragglers beside a large component give a few pairs."""
+    inner = buckets.groupBy("key", "component").agg(
+        F.count("*").alias("members"), F.min(F.struct(order.alias("o"), "id", "n")).alias("c"))
+    centres = inner.groupBy("key").agg(
+        F.min(F.struct(-F.col("members"), "c", F.col("component").alias("ac"))).alias("s"), F.count("*").alias("parts")
+    ).where("parts > 1").select("key", F.col("s.c.id").alias("a"), F.col("s.c.n").alias("an"), "s.ac")
     near = (SIMILAR[1] * F.least("n", "an") >= SIMILAR[0] * F.greatest("n", "an"))
     return (buckets.join(centres, "key").where((F.col("component") != F.col("ac")) & near)
             .select("a", F.col("id").alias("b")).distinct())
