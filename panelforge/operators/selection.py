@@ -39,70 +39,36 @@ def drop_constant(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return df.drop(*constant_columns(df, cols))
 
 
-# Above this many pairs, one aggregate expression per pair outgrows code generation; the
-# matrix-product form below takes over.
-MAX_EXPRESSION_PAIRS = 64
-
-
 def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_a, column_b, abs_corr)`` for every pair a before b, pairwise complete.
 
-    ``regr_sxy`` / ``regr_sxx`` / ``regr_syy`` skip rows where either side is null, so each
-    pair uses exactly its complete rows; an undefined coefficient (fewer than two rows or no
-    variance) is 0.  All pairs come from one aggregate.
-    """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    if not pairs:
-        return df.sparkSession.createDataFrame([], "column_a string, column_b string, abs_corr double")
-    if len(pairs) > MAX_EXPRESSION_PAIRS:
-        return correlation_pairs_gram(df, cols)
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-        aggs.append(F.abs(r).alias(f"_r{k}"))
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                 F.coalesce(F.when(~F.isnan(F.col(f"_r{k}")), F.col(f"_r{k}")), F.lit(0.0)).alias("abs_corr"))
-        for k, (a, b) in enumerate(pairs)
-    ])
-    return wide.select(F.inline(rows))
-
-
-def correlation_pairs_gram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Same result as :func:`correlation_pairs`, for many columns.
-
     Values are centred on their column means (one aggregate), then each partition builds the
     pairwise-complete sums for all pairs at once with numpy matrix products over Arrow
     batches: counts ``M'M``, sums ``X'M``, squares ``(X*X)'M`` and cross products ``X'X``,
     where ``M`` masks nulls and ``X`` holds centred values with nulls as 0.  Each partition
-    emits one row per pair, and one aggregate sums them.
+    emits one row per pair, and one aggregate sums them.  The smallest and largest value of
+    each side over the pair's rows tell a constant side from rounding.  A coefficient that is
+    undefined (fewer than two rows, or a constant side) is 0, also on an empty table.
     """
     import numpy as np
     import pyarrow as pa
 
     cols = list(cols)
     p = len(cols)
-    stats = df.agg(*[
-        e for i, c in enumerate(cols)
-        for e in (F.avg(F.col(c).cast("double")).alias(f"m{i}"), F.min(F.col(c).cast("double")).alias(f"lo{i}"),
-                  F.max(F.col(c).cast("double")).alias(f"hi{i}"))
-    ]).first()
-
-    def shift(i):
-        # The mean, except for a constant column, where its value makes every centred entry 0.
-        if stats[f"m{i}"] is None:
-            return 0.0
-        return float(stats[f"lo{i}"]) if stats[f"lo{i}"] == stats[f"hi{i}"] else float(stats[f"m{i}"])
-
-    centre = [shift(i) for i in range(p)]
-    x = df.select(*[(F.col(c).cast("double") - F.lit(centre[i])).alias(f"_{i}") for i, c in enumerate(cols)])
+    names = [(i, j, cols[i], cols[j]) for i in range(p) for j in range(i + 1, p)]
+    pairs = df.sparkSession.createDataFrame(names, "i int, j int, column_a string, column_b string")
+    if not pairs.take(1):
+        return pairs.select("column_a", "column_b", F.lit(0.0).alias("abs_corr"))
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    x = df.select(*[(F.col(c).cast("double") - F.lit(float(means[i] or 0.0))).alias(f"_{i}")
+                    for i, c in enumerate(cols)])
     iu, ju = np.triu_indices(p, k=1)
-    out_schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    sums = ("n", "sx", "sy", "sxx", "syy", "sxy")
+    lows, highs = ("x_low", "y_low"), ("x_high", "y_high")
 
     def partials(batches):
-        n = np.zeros((p, p)); sx = np.zeros((p, p)); sxx = np.zeros((p, p)); sxy = np.zeros((p, p))
+        n, sx, sxx, sxy = (np.zeros((p, p)) for _ in range(4))
+        low, high = np.full((p, p), np.inf), np.full((p, p), -np.inf)
         seen = False
         for rb in batches:
             if rb.num_rows == 0:
@@ -118,26 +84,31 @@ def correlation_pairs_gram(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             sx += z.T @ m
             sxx += (z * z).T @ m
             sxy += z.T @ z
+            # Columns that are present in the same rows share one pass for the extremes.
+            patterns, of = np.unique(mask, axis=1, return_inverse=True)
+            for k in range(patterns.shape[1]):
+                rows, same = mat[patterns[:, k]], np.flatnonzero(of.ravel() == k)
+                if len(rows):
+                    low[:, same] = np.fmin(low[:, same], np.fmin.reduce(rows)[:, None])
+                    high[:, same] = np.fmax(high[:, same], np.fmax.reduce(rows)[:, None])
         if seen:
             yield pa.RecordBatch.from_pydict({
                 "i": pa.array(iu, pa.int32()), "j": pa.array(ju, pa.int32()),
                 "n": n[iu, ju], "sx": sx[iu, ju], "sy": sx.T[iu, ju],
                 "sxx": sxx[iu, ju], "syy": sxx.T[iu, ju], "sxy": sxy[iu, ju],
+                "x_low": low[iu, ju], "y_low": low.T[iu, ju], "x_high": high[iu, ju], "y_high": high.T[iu, ju],
             })
 
-    sums = x.mapInArrow(partials, out_schema).groupBy("i", "j").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
-    )
+    schema = "i int, j int, " + ", ".join(f"{c} double" for c in (*sums, *lows, *highs))
+    total = x.mapInArrow(partials, schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in lows], *[F.max(c).alias(c) for c in highs])
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
     vy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
-    r = F.when((F.col("n") >= 2) & (vx > 0) & (vy > 0), F.abs(cov / F.sqrt(vx * vy)))
-    names = F.array(*[F.lit(c) for c in cols])
-    return sums.select(
-        F.element_at(names, F.col("i") + 1).alias("column_a"),
-        F.element_at(names, F.col("j") + 1).alias("column_b"),
-        F.coalesce(F.least(r, F.lit(1.0)), F.lit(0.0)).alias("abs_corr"),
-    )
+    varies = (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
+    r = F.when((F.col("n") >= 2) & varies & (vx > 0) & (vy > 0), F.abs(cov / F.sqrt(vx * vy)))
+    return pairs.join(total, ["i", "j"], "left").select(
+        "column_a", "column_b", F.least(F.coalesce(r, F.lit(0.0)), F.lit(1.0)).alias("abs_corr"))
 
 
 def correlated_columns(pairs: DataFrame, threshold: float = 0.80) -> DataFrame:

@@ -116,7 +116,7 @@ def select_boost_rounds(spark: SparkSession, data_dir: str, depth: int = 4, rate
 
 
 def grid_search_cv(spark: SparkSession, data_dir: str, depths=DEPTHS, rates=RATES,
-                   rounds: int = 20, folds: int = 5) -> DataFrame:
+                   rounds: int = 100, folds: int = 5) -> DataFrame:
     """Mean five-fold stratified ROC AUC for every depth and learning rate; the best is refit on
     all of train and saved."""
     enc = encoded(spark, data_dir)
@@ -128,8 +128,8 @@ def grid_search_cv(spark: SparkSession, data_dir: str, depths=DEPTHS, rates=RATE
     return spark.createDataFrame(out, "max_depth int, learning_rate double, mean_auc double, is_best boolean")
 
 
-def propensity_model_report(spark: SparkSession, data_dir: str, depths=DEPTHS, rates=(0.1, 0.2),
-                            tuning_rounds: int = 20) -> DataFrame:
+def propensity_model_report(spark: SparkSession, data_dir: str, depths=DEPTHS, rates=RATES,
+                            tuning_rounds: int = 100) -> DataFrame:
     """The whole modelling job on the leak-free base table: prune and encode, tune depth and
     rate, choose rounds, train, rank features, refit on the top 25, and report ROC AUCs and
     train/test deciles as ``(section, key, value)`` rows.  The ROC curve is written beside."""

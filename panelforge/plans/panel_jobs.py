@@ -26,6 +26,7 @@ from panelforge.plans.common import (
     sql_with,
 )
 from panelforge.sources.tables import read_panel, read_region_aliases
+from panelforge.session import case_sensitive
 from panelforge.spec import (
     AGE_GROUP_ORDINALS,
     BANK_PANEL,
@@ -320,7 +321,12 @@ FROM deduped d LEFT JOIN region_aliases a ON a.alias = d.Region""")
 
 
 def canonical_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's region spelling mapped to its canonical region by exact alias match."""
+    """Each record's region spelling mapped to its canonical region by exact alias match.
+
+    ``Region`` and ``region`` differ in case only, so the result belongs to a session of its own
+    that tells them apart; the caller's session stays as it is.
+    """
+    spark = case_sensitive(spark)
     recs = records(spark, data_dir, ["Region"]).select(*KEYS, "Region")
     aliases = read_region_aliases(spark, data_dir).select(
         F.col("alias").alias("_alias"), F.col("region").alias("_canonical")

@@ -106,8 +106,11 @@ def count_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_key(df: DataFrame, c: str) -> Column:
-    """A text key equal for equal values: -0.0 folds into 0.0 as in grouping, null stays null."""
+    """A text key equal for equal values: -0.0 folds into 0.0 as in grouping, null stays null,
+    and timestamps are told apart as instants, whatever the session's time zone."""
     kind = df.schema[c].dataType
+    if isinstance(kind, T.TimestampType):
+        return F.unix_micros(c).cast("string")
     col = F.col(c) + F.lit(0.0) if isinstance(kind, (T.DoubleType, T.FloatType)) else F.col(c)
     return col.cast("string")
 

@@ -33,7 +33,7 @@ TYPES = dict(EXPORT_COLUMNS)
 
 def clean_line(line: Column) -> Column:
     """The line without a leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
 
 
 def classify(lines: DataFrame) -> DataFrame:
@@ -103,17 +103,25 @@ def _check(name: str, v: Column) -> Column:
     if name == "Target":
         return v.isin("0", "1")
     if kind in ("bigint", "double"):
-        return v.isNull() | v.rlike(NUMBER_RE)
+        return v.isNull() | (v.rlike(NUMBER_RE) & _fits(kind, v))
     return F.lit(True)
 
 
+def _fits(kind: str, v: Column) -> Column:
+    """True when a number is within the range of its type."""
+    if kind == "bigint":
+        return F.when(v.rlike(WHOLE_RE), v.try_cast("bigint").isNotNull()).otherwise(
+            F.abs(v.try_cast("double")) < F.lit(2.0**63))
+    return F.abs(v.try_cast("double")) < F.lit(float("inf"))
+
+
 def _typed(name: str, v: Column) -> Column:
     kind = TYPES[name]
     if kind == "date":
         return F.try_to_date(v, "yyyy-MM-dd").alias(name)
     if kind == "bigint":
         return F.when(v.rlike(WHOLE_RE), v.try_cast("bigint")).otherwise(
-            v.try_cast("double").cast("bigint")).alias(name)
+            v.try_cast("double").try_cast("bigint")).alias(name)
     if kind == "double":
         return v.try_cast("double").alias(name)
     return v.alias(name)
