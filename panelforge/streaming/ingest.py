@@ -7,12 +7,11 @@ overwrite: a batch that is replayed after a failure replaces its own output inst
 adding to it, so no row is lost or repeated across restarts.
 
 Panel records
-    A streaming aggregate keeps, per ``(client_id, Month)``, the record with the smallest
-    ``src_row`` seen so far (state checkpointed with the query; no watermark, because a
-    record may arrive arbitrarily late and must still win).  Each batch appends the keys
-    whose best record changed.  ``compact_panel`` folds that log into the deduplicated
-    table with one map-side-combined aggregate; min is order-free, so the result does not
-    depend on how rows were split into batches.
+    Each batch is reduced to one row per ``(client_id, Month)``: its record with the smallest
+    ``src_row`` and how many rows were delivered.  These rows form a log, and ``compact_panel``
+    folds the log into the deduplicated table with one map-side-combined aggregate.  Smallest
+    values and sums are order-free, so the table does not depend on how rows were split into
+    batches, a record may arrive however late, and no streaming state grows with the panel.
 
 Export lines
     A data line can only be parsed with its file's header, which may arrive in an earlier or
@@ -23,7 +22,9 @@ Export lines
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +35,7 @@ from panelforge.spec import PANEL_COLUMNS
 PANEL_KEY = ("client_id", "Month")
 LINE_COLUMNS = ("file_name", "line_no", "line", "received_at")
 BATCH = "batch"
+DELIVERIES = "deliveries"
 
 
 def panel_schema() -> T.StructType:
@@ -55,7 +57,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty batch-partitioned table so that the first batch can read it."""
+    """Add nothing to a batch-partitioned table, so that it exists when the first batch reads it."""
     spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("long")).limit(0) \
         .write.mode("append").partitionBy(BATCH).parquet(path)
 
@@ -67,25 +69,22 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 # --- panel records ----------------------------------------------------------------------------
 
-def best_record_updates(stream: DataFrame) -> DataFrame:
-    """Per key, the record with the smallest ``src_row`` so far (a streaming aggregate)."""
-    others = [c for c in stream.columns if c not in PANEL_KEY and c != "src_row"]
-    best = F.min(F.struct("src_row", *others)).alias("best")
-    return stream.groupBy(*PANEL_KEY).agg(best).select(
-        *PANEL_KEY, *[F.col(f"best.{c}").alias(c) for c in ("src_row", *others)]
-    ).select(*stream.columns)
+def first_records(df: DataFrame, deliveries: Column) -> DataFrame:
+    """Per key, the record with the smallest ``src_row`` and the aggregate ``deliveries``."""
+    others = [c for c in df.columns if c not in (*PANEL_KEY, "src_row", DELIVERIES)]
+    return df.groupBy(*PANEL_KEY).agg(
+        F.min(F.struct("src_row", *others)).alias("best"), deliveries.alias(DELIVERIES)
+    ).select(*PANEL_KEY, "best.*", DELIVERIES)
 
 
 def start_panel_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                        available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start the dedupe stream; changed keys go to ``{out_dir}/updates`` per batch."""
-    updates = f"{out_dir}/updates"
+    """Start the panel stream; each batch's first records go to ``{out_dir}/updates``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, updates, batch_id)
+        _write_batch(first_records(batch, F.count(F.lit(1))), f"{out_dir}/updates", batch_id)
 
-    writer = (best_record_updates(stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir).foreachBatch(sink))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -93,23 +92,25 @@ def start_panel_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def compact_panel(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
-    """Fold the update log into one record per key and write ``{out_dir}/records``."""
-    log = spark.read.parquet(f"{out_dir}/updates").select(*columns)
-    others = [c for c in columns if c not in PANEL_KEY and c != "src_row"]
-    table = log.groupBy(*PANEL_KEY).agg(F.min(F.struct("src_row", *others)).alias("best")).select(
-        *PANEL_KEY, *[F.col(f"best.{c}").alias(c) for c in ("src_row", *others)]
-    ).select(*columns)
-    table.write.mode("overwrite").parquet(f"{out_dir}/records")
-    return spark.read.parquet(f"{out_dir}/records")
+    """Fold the log of all batches so far into a new table with one record per key.
 
+    Returns the written table: ``columns`` and ``deliveries``, the rows delivered for the key.
+    """
+    log = spark.read.parquet(f"{out_dir}/updates").drop(BATCH)
+    path = f"{out_dir}/records-{uuid.uuid4().hex[:12]}"
+    first_records(log, F.sum(DELIVERIES)).select(*columns, DELIVERIES).write.parquet(path)
+    return spark.read.parquet(path)
 
-def ingest_panel_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Run the dedupe stream over everything available, then compact and return the table."""
-    query = start_panel_ingest(stream, out_dir, checkpoint_dir, available_now=True)
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until the query has taken in everything available; its failure is raised here."""
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return compact_panel(stream.sparkSession, out_dir, stream.columns)
+
+
+def ingest_panel_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Run the panel stream over everything available, then compact and return the table."""
+    finish(start_panel_ingest(stream, out_dir, checkpoint_dir))
+    return compact_panel(stream.sparkSession, out_dir, stream.columns).select(*stream.columns)
 
 
 # --- export lines -----------------------------------------------------------------------------
@@ -166,8 +167,5 @@ def export_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def ingest_export_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Run the export stream over everything available and return the written records."""
-    query = start_export_ingest(stream, out_dir, checkpoint_dir, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    finish(start_export_ingest(stream, out_dir, checkpoint_dir))
     return export_records(stream.sparkSession, out_dir)
