@@ -2,7 +2,8 @@
 
 Global statistics (standard deviations, means) are computed in one aggregate per call and
 brought back as a handful of scalars, which then enter the row-level projection as literals.
-Only those scalars ever reach the driver.
+Only those scalars ever reach the driver.  The rows are checkpointed before, so that whatever
+produced them runs once for both.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.scalar import cap_at, clip_floor
+from panelforge.session import materialize
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -56,6 +58,7 @@ def floor_only(df: DataFrame, floors: Mapping[str, float]) -> DataFrame:
 
 def cap_sigma(df: DataFrame, floors: Mapping[str, float], sigmas: float = 3.0) -> DataFrame:
     """Floor each field, then cap it at ``sigmas`` x std of the floored field (not mean + k std)."""
+    df = materialize(df)
     return floor_and_cap(df, floors, sigma_caps(df, floors, sigmas))
 
 
@@ -68,6 +71,7 @@ def trim_and_cap(df: DataFrame, fields: Sequence[str], floors: Mapping[str, floa
     values strictly above the floor among rows that survived fields 1..k.  All sixteen caps
     come from one aggregate.
     """
+    df = materialize(df)
     keep = F.lit(True)
     aggs = []
     for c in fields:
@@ -86,6 +90,7 @@ def fill_mean(df: DataFrame, col: str, by: str | None = None) -> DataFrame:
     The group mean is a window over ``by`` (cheap when groups are small, as for per-client
     months); the overall mean is one scalar aggregate.
     """
+    df = materialize(df)
     overall = df.agg(F.avg(col)).first()[0]
     fallback = F.lit(overall).cast("double")
     group = F.avg(col).over(Window.partitionBy(by)) if by else fallback

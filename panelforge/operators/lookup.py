@@ -1,7 +1,7 @@
 """Joins against small lookup tables (price index, alias lists).
 
-A lookup is broadcast only after its row count is measured against a bound; beyond the
-bound the join falls back to a shuffle join, which AQE can still split if a key is hot.
+The joins carry no hint: Spark broadcasts a lookup whose size, known from its files or measured
+at run time, is within ``spark.sql.autoBroadcastJoinThreshold``, and shuffles a larger one.
 """
 
 from __future__ import annotations
@@ -11,27 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged."""
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
-
-
-def join_lookup(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Equi-join of a large table to a lookup, broadcasting the lookup when its size allows."""
-    return big.join(checked_broadcast(small, max_rows), on=on, how=how)
-
-
 def require_match(value: Column, key: Column, what: str) -> Column:
     """``value``, or a runtime error naming ``key`` when the lookup found nothing."""
     return F.when(
@@ -56,7 +35,7 @@ def deflate(
     missing from the index fails the job instead of yielding nulls.
     """
     idx = price_index.select(F.col(period), F.col("cer").alias("_cer"))
-    joined = join_lookup(df, idx, on=period, how="left")
+    joined = df.join(idx, period, "left")
     cer = require_match(F.col("_cer"), F.col(period), "price index") if strict else F.col("_cer")
     if not suffix:
         return joined.select(

@@ -1,18 +1,10 @@
 """Exact, linearly interpolated quantiles that scale to groups of any size.
 
 ``percentile`` holds every value of a group in one task, which is fine for a client's nine
-months but not for a whole column or a (month, label) group of a large panel.  Here the
-exact quantile takes two aggregate passes instead:
-
-1. per group, ``n`` and approximate quantiles slightly below and above each target
-   (``percentile_approx`` sketches merge map-side, so nothing large moves);
-2. per group, the exact count of values below the lower bound and the sorted values inside
-   the band, which holds about ``6 n / accuracy`` values.  A group of at most ``accuracy``
-   values is its own band, so no band ever holds more than ``max(accuracy, 6 n / accuracy)``.
-
-The quantile at 0-based position ``(n - 1) p`` is then read from the band and interpolated
-between its two neighbours.  The first pass's result is one row per group and is joined
-back with a size-checked broadcast.
+months but not for a whole column or a (month, label) group of a large panel.  Here equal
+values are counted first (with map-side combining, so a value held by most rows is one row per
+task), running counts give every distinct value its rank range, and each quantile is read from
+the two values at its neighbouring ranks.
 """
 
 from __future__ import annotations
@@ -22,14 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.operators.lookup import checked_broadcast
-
-DEFAULT_ACCURACY = 100_000
-
-
-def _band_fractions(p: float, accuracy: int) -> tuple[float, float]:
-    d = 3.0 / accuracy
-    return max(0.0, p - d), min(1.0, p + d)
+from panelforge.operators.ranking import ROWS_PER_BUCKET, running_sums
 
 
 def exact_quantiles(
@@ -38,61 +23,27 @@ def exact_quantiles(
     value: str | Column,
     ps: Sequence[float],
     names: Sequence[str] | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """One row per group with the exact interpolated quantile for every ``p`` (nulls skipped).
+    """One row per group with the quantile at 0-based position ``(n - 1) p`` for every ``p``.
 
-    A group with no values gets nulls.  Output columns: ``groups`` then ``names``
-    (default ``q0, q1, ...``) as doubles.
+    Nulls are skipped; a group with no values gets nulls, and so does an empty table without
+    ``groups``.  Output columns: ``groups`` then ``names`` (default ``q0, q1, ...``) as doubles.
     """
     names = list(names or [f"q{i}" for i in range(len(ps))])
-    groups = list(groups)
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    base = df.select(*groups, v.alias("_v"))
-    if not groups:
-        base = base.withColumn("_g", F.lit(0))
-        keys = ["_g"]
-    else:
-        keys = groups
-
-    fracs = []
-    for p in ps:
-        fracs.extend(_band_fractions(p, accuracy))
-    sketch = base.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", fracs, accuracy).alias("_b"),
-    )
-    joined = base.join(checked_broadcast(sketch), on=keys, how="inner")
-
-    aggs = [F.first("_n").alias("_n")]
-    for i in range(len(ps)):
-        small = F.col("_n") <= F.lit(accuracy)
-        lo = F.when(small, F.lit(float("-inf"))).otherwise(F.col("_b")[2 * i])
-        hi = F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[2 * i + 1])
-        inside = (F.col("_v") >= lo) & (F.col("_v") <= hi)
-        aggs.append(F.count_if(F.col("_v") < lo).alias(f"_below{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when(inside, F.col("_v")))).alias(f"_band{i}"))
-    banded = joined.where(F.col("_v").isNotNull()).groupBy(*keys).agg(*aggs)
-
-    outs = []
-    for i, p in enumerate(ps):
-        pos = (F.col("_n") - 1) * F.lit(p)
-        k0 = F.floor(pos)
-        frac = pos - k0
-        idx = (k0 - F.col(f"_below{i}") + 1).cast("int")
-        band = F.col(f"_band{i}")
-        in_band = (idx >= 1) & (idx + F.when(frac > 0, 1).otherwise(0) <= F.size(band))
-        x0 = F.try_element_at(band, idx)
-        x1 = F.try_element_at(band, idx + 1)
-        q = F.when(frac > 0, x0 + frac * (x1 - x0)).otherwise(x0)
-        checked = F.when(
-            ~in_band, F.raise_error(F.lit("quantile band missed its target rank"))
-        ).otherwise(q)
-        outs.append(checked.cast("double").alias(names[i]))
-    result = banded.select(*keys, *outs)
-    # Groups whose values are all null never reach the second pass; keep them with nulls.
-    empty = sketch.where(F.col("_n") == 0).select(
-        *keys, *[F.lit(None).cast("double").alias(n) for n in names]
-    )
-    out = result.unionByName(empty)
-    return out.drop("_g") if not groups else out
+    counts = df.select(*groups, v.alias("_v")).groupBy(*groups, "_v").agg(F.count("_v").alias("_n"))
+    ranked = running_sums(counts, ["_v"], ["_n"], groups, rows_per_bucket=rows_per_bucket)
+
+    aggs, outs = [], []
+    for i, (p, name) in enumerate(zip(ps, names)):
+        position = (F.col("tot__n") - 1) * F.lit(float(p))
+        below = F.floor(position)
+        aggs += [
+            F.max(position - below).alias(f"_part{i}"),
+            F.min(F.when(F.col("cum__n") > below, F.col("_v"))).alias(f"_low{i}"),
+            F.min(F.when(F.col("cum__n") > below + 1, F.col("_v"))).alias(f"_high{i}"),
+        ]
+        low, high, part = F.col(f"_low{i}"), F.col(f"_high{i}"), F.col(f"_part{i}")
+        outs.append(F.when(part > 0, low + part * (high - low)).otherwise(low).alias(name))
+    return ranked.groupBy(*groups).agg(*aggs).select(*groups, *outs)

@@ -19,14 +19,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.operators.lookup import checked_broadcast
+from panelforge.session import materialize
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
 
 
 def _bucketed(df: DataFrame, key: str, n_buckets: int) -> DataFrame:
-    """Adds ``_bucket`` (0-based value-range bucket of ``key``)."""
+    """Adds ``_bucket`` (0-based value-range bucket of ``key``; nulls, which sort first, have -1)."""
     if n_buckets <= 1:
         return df.withColumn("_bucket", F.lit(0.0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -35,8 +34,8 @@ def _bucketed(df: DataFrame, key: str, n_buckets: int) -> DataFrame:
     if len(splits) < 3:
         return df.withColumn("_bucket", F.lit(0.0))
     keyed = df.withColumn("_bkey", F.col(key).cast("double"))
-    return Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket",
-                      handleInvalid="keep").transform(keyed).drop("_bkey")
+    cut = Bucketizer(splits=splits, inputCol="_bkey", outputCol="_bucket", handleInvalid="keep").transform(keyed)
+    return cut.withColumn("_bucket", F.coalesce("_bucket", F.lit(-1.0))).drop("_bkey")
 
 
 def running_sums(
@@ -51,12 +50,13 @@ def running_sums(
     """Adds inclusive running sums ``cum_{c}`` in ``order`` within ``groups``, and ``tot_{c}``.
 
     ``order`` must be ascending on ``bucket_key`` (default: the first order column), which
-    is what buckets the rows.  With ``keep_bucket`` the bucket id stays as ``_bucket``.
+    is what buckets the rows.  With ``keep_bucket`` the bucket id stays as ``_bucket``.  The
+    rows are checkpointed first, because sizing, cutting and summing the buckets each read them.
     """
     groups = list(groups)
     key = bucket_key or (order[0] if isinstance(order[0], str) else None)
-    n = df.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
+    df = materialize(df)
+    n_buckets = max(1, math.ceil(df.count() / rows_per_bucket))
     b = _bucketed(df, key, n_buckets)
     part = [*groups, "_bucket"]
     inner = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -69,7 +69,7 @@ def running_sums(
         *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
         *[F.sum(f"_bt_{c}").over(whole).alias(f"tot_{c}") for c in sums],
     )
-    joined = local.join(checked_broadcast(offsets), on=part, how="inner")
+    joined = local.join(offsets, on=part, how="inner")
     return joined.select(
         *df.columns,
         *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums],
@@ -90,9 +90,9 @@ def with_next(df: DataFrame, order: str, cols: Sequence[str]) -> DataFrame:
     firsts = df.groupBy("_bucket").agg(
         F.min_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.col(order)).alias("_first")
     )
-    chain = Window.orderBy("_bucket")  # one row per bucket: at most MAX_BUCKETS rows
+    chain = Window.orderBy("_bucket")  # one row per bucket
     following = firsts.select("_bucket", F.lead("_first").over(chain).alias("_nb"))
-    joined = inner.join(F.broadcast(following), "_bucket", "inner")
+    joined = inner.join(following, "_bucket", "inner")
     return joined.select(
         *df.columns,
         *[F.coalesce(F.col(f"_in_{c}"), F.col(f"_nb.{c}")).alias(f"_next_{c}") for c in cols],
@@ -133,13 +133,14 @@ def percentile_rank(scored: DataFrame, key: str, score: str, label: str = "TGT",
     The per-score ranks join back to the rows on the score; the rank table is broadcast when
     small, otherwise the join is a shuffle join whose hot scores AQE splits.
     """
+    scored = materialize(scored)
     ranks = average_ranks(score_table(scored, score, label), score, rows_per_bucket=rows_per_bucket)
     table = ranks.select(
         score,
         (F.lit(100.0) * F.col("avg_rank") / F.col("n_all")).alias("porc"),
         decile_expr().alias("decil"),
     )
-    return scored.join(checked_broadcast(table), on=score, how="inner")
+    return scored.join(table, on=score, how="inner")
 
 
 def with_row_index(df: DataFrame, order: Sequence[str], name: str = "idx",

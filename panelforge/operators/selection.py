@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelforge.session import materialize
+
 # A text column with more categories than this is not one-hot encoded (it would not be a
 # category but an identifier), and the fit fails loudly instead of exploding the width.
 MAX_CATEGORIES = 10_000
@@ -138,14 +140,14 @@ def category_fit(df: DataFrame, cols: Sequence[str], max_categories: int = MAX_C
     if not cols:
         return {}
     long = df.select(*cols).unpivot([], list(cols), "column", "value").where(F.col("value").isNotNull())
-    found = long.distinct().groupBy("column").agg(
-        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list("value")).alias("values")
-    )
-    too_many = found.where(F.col("n") > max_categories).select("column").limit(1).collect()
-    if too_many:
-        raise ValueError(f"{too_many[0][0]} has more than {max_categories} categories")
-    got = {r["column"]: list(r["values"]) for r in found.collect()}
-    return {c: got.get(c, []) for c in cols}
+    found = materialize(long.distinct())
+    for column, n in found.groupBy("column").count().collect():
+        if n > max_categories:
+            raise ValueError(f"{column} has more than {max_categories} categories")
+    got = {c: [] for c in cols}
+    for column, value in found.collect():
+        got[column].append(value)
+    return {c: sorted(values) for c, values in got.items()}
 
 
 def one_hot_names(categories: dict[str, list[str]], sep: str = "_") -> dict[tuple[str, str], str]:

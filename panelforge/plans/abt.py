@@ -10,7 +10,7 @@ Plan, whatever the number of money fields:
 Besides the anchor-month activity, each activity column is also summarised over the feature
 months (mean, min, max): the propensity signal lives in sustained activity, not in one month.
 
-The price index is a size-checked broadcast.  Anchor-month attributes, repair values from the
+The price index is small enough for Spark to broadcast.  Anchor-month attributes, repair values from the
 repair month, first non-null values and all 224 statistics are conditional aggregates in
 step 4, so the panel is never joined to itself.
 
@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from panelforge.functions import scalar as fx
 from panelforge.operators.cleaning import sigma_caps
 from panelforge.operators.cohort import cohort_panel
-from panelforge.operators.lookup import join_lookup, require_match
+from panelforge.operators.lookup import require_match
 from panelforge.operators.stats import stat_expr
+from panelforge.session import materialize
 from panelforge.spec import (
     AGE_GROUP_ORDINALS,
     BANK_PANEL,
@@ -83,12 +84,13 @@ def cleaned_money(cp: DataFrame, price_index: DataFrame, spec: PanelSpec = BANK_
                   sigmas: float = 3.0) -> DataFrame:
     """Adds ``m_{f}`` (floored and sigma-capped) and ``r_{f}`` (that over the month's index).
 
-    The caps are one global aggregate over the given records.
+    The caps are one global aggregate over the given records, which are checkpointed first.
     """
+    cp = materialize(cp)
     floors = {f: spec.money_floors[f] for f in spec.money_fields}
     caps = sigma_caps(cp, floors, sigmas)
     idx = price_index.select(F.col(spec.period), F.col("cer").alias("_cer"))
-    joined = join_lookup(cp, idx, on=spec.period, how="left")
+    joined = cp.join(idx, spec.period, "left")
     cer = require_match(F.col("_cer"), F.col(spec.period), "price index")
     out = joined.select(
         *cp.columns,
@@ -134,13 +136,10 @@ def _first(c: str) -> Column:
 def abt_aggregates(spec: PanelSpec, options: AbtOptions) -> list[Column]:
     """Every per-client output of the ABT as aggregate expressions (one ``groupBy``)."""
     anchor = spec.anchor
-    repair = anchor if options.leak_free else spec.repair_period
     aggs = [F.max("TGT").cast("int").alias("TGT")]
     aggs += [_at(anchor, c).alias(c) for c in activity_names()]
     aggs += [fn(F.col(c)).cast("double").alias(f"{c}_{name}") for c in ACTIVITY_FIELDS for name, fn in ACTIVITY_STATS]
-    identity = [c for c in IDENTITY_COLUMNS if c not in ("client_id", "Region", "CreditCard_Product")]
-    aggs += [_at(anchor, c).alias(f"id_{c}") for c in identity]
-    aggs += [_at(repair, "Region").alias("_region_r"), _at(repair, "CreditCard_Product").alias("_product_r")]
+    aggs += identity_aggregates(spec, anchor if options.leak_free else spec.repair_period)
     for f in spec.money_fields:
         for prefix, name in (("m", f), ("r", f"{f}_CER")):
             own = _at(anchor, f"{prefix}_{f}") if options.money_from == "anchor" else _first(f"{prefix}_{f}")
@@ -150,6 +149,19 @@ def abt_aggregates(spec: PanelSpec, options: AbtOptions) -> list[Column]:
     return aggs
 
 
+def identity_aggregates(spec: PanelSpec, repair) -> list[Column]:
+    """Per client: identity attributes at the anchor, region and card product at ``repair``."""
+    identity = [c for c in IDENTITY_COLUMNS if c not in ("client_id", "Region", "CreditCard_Product")]
+    return [*[_at(spec.anchor, c).alias(f"id_{c}") for c in identity],
+            _at(repair, "Region").alias("_region_r"), _at(repair, "CreditCard_Product").alias("_product_r")]
+
+
+def identity_table(cohort_records: DataFrame, spec: PanelSpec = BANK_PANEL) -> DataFrame:
+    """The identity features alone, from the cohort's records."""
+    return cohort_records.groupBy(spec.entity).agg(*identity_aggregates(spec, spec.repair_period)).select(
+        spec.entity, *identity_columns())
+
+
 def activity_stat_names() -> list[str]:
     return [f"{c}_{name}" for c in ACTIVITY_FIELDS for name, _ in ACTIVITY_STATS]
 

@@ -140,12 +140,16 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest], F.col("_w.source").alias("source"))
 
 
-UPSERT_PANEL_EXPORT_SQL = sql_with(DEDUPED_SQL, _CLEANED, _KINDS, _VALUED, _CHECKED, f"""exported AS (
+# Exported records as ``exported`` and the latest of each client and month as ``best``.
+EXPORTED_SQL = (_CLEANED, _KINDS, _VALUED, _CHECKED, f"""exported AS (
     SELECT {_TYPED}, file_name, line_no, received_at FROM checked WHERE reason IS NULL
 )""", """best AS (
     SELECT * FROM exported
-    QUALIFY row_number() OVER (PARTITION BY client_id, "Month" ORDER BY received_at DESC, line_no DESC) = 1
-)""", body=f"""
+    QUALIFY row_number() OVER (PARTITION BY client_id, "Month"
+                               ORDER BY received_at DESC, line_no DESC, file_name DESC) = 1
+)""")
+
+UPSERT_PANEL_EXPORT_SQL = sql_with(DEDUPED_SQL, *EXPORTED_SQL, body=f"""
 SELECT {', '.join('b."' + c + '"' for c in EXPECTED)}, 'export' AS source FROM best b
 UNION ALL
 SELECT {', '.join('d."' + c + '"' for c in EXPECTED)}, 'panel' AS source FROM deduped d

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelforge.functions import scalar as fx
 from panelforge.operators import cleaning
 from panelforge.operators.cohort import assign_windows, cohort_funnel as funnel_op, complete_history
-from panelforge.operators.lookup import deflate, join_lookup
+from panelforge.operators.lookup import deflate
 from panelforge.operators.stats import interpolated_quantiles
 from panelforge.plans.common import (
     CER_SQL,
@@ -54,6 +54,11 @@ def _money_long(df: DataFrame, value: str = "value") -> DataFrame:
 
 DEDUPE_CLIENT_MONTH_SQL = sql_with(DEDUPED_SQL, body="SELECT * FROM deduped")
 
+# The same records with the number of rows delivered for each.
+DEDUPED_WITH_DELIVERIES_SQL = """
+SELECT *, count(*) OVER (PARTITION BY client_id, "Month") AS deliveries FROM customer_months
+QUALIFY row_number() OVER (PARTITION BY client_id, "Month" ORDER BY src_row) = 1"""
+
 
 def dedupe_client_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivered record per (client, month)."""
@@ -331,7 +336,7 @@ def canonical_region(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases = read_region_aliases(spark, data_dir).select(
         F.col("alias").alias("_alias"), F.col("region").alias("_canonical")
     )
-    joined = join_lookup(recs, aliases, on=recs["Region"] == aliases["_alias"], how="left")
+    joined = recs.join(aliases, recs["Region"] == aliases["_alias"], "left")
     return joined.select(*KEYS, "Region", F.col("_canonical").alias("region"))
 
 

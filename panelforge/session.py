@@ -2,8 +2,8 @@
 
 Jobs that write files (extracts, parsed loads, stream state, fitted models) write them under
 the shared folder named by ``spark.checkpoint.dir``.  That folder must be reachable from
-every executor, so a lost executor never loses written state.  The library never picks a
-machine-local folder itself.
+every executor, so a lost executor never loses written state.  Where it is not set, they write
+under the warehouse folder, which executors share as well.
 """
 
 from __future__ import annotations
@@ -21,9 +21,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

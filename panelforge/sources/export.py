@@ -7,8 +7,7 @@ counts, decimal commas, non-ISO dates, padded values and repeated lines.
 
 Everything is column expressions over the lines: no Python per line.  Fields are mapped to
 columns through each file's own header.  When every file shares one header layout (the usual
-case) the mapping is a literal; otherwise each line joins its file's layout id from a
-size-checked per-file table.
+case) the mapping is a literal; otherwise each line is joined to its file's column positions.
 """
 
 from __future__ import annotations
@@ -16,12 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.operators.lookup import checked_broadcast
 from panelforge.spec import EXPORT_COLUMNS
 
-# At most this many distinct header layouts are accepted across a load.
-MAX_LAYOUTS = 64
-
 WHOLE_RE = r"^[+-]?[0-9]+$"
 NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -48,43 +43,38 @@ def classify(lines: DataFrame) -> DataFrame:
     return lines.select("*", text.alias("text"), kind.alias("kind"))
 
 
-def _layouts(classified: DataFrame) -> list[list[str]]:
-    found = classified.where(F.col("kind") == "header").select("text").distinct().limit(MAX_LAYOUTS + 1).collect()
-    if len(found) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} header layouts in one load")
-    layouts = [r["text"].split("|") for r in found]
-    for names in layouts:
-        missing = [c for c in EXPECTED if c not in [n.strip() for n in names]]
-        if missing:
-            raise ValueError(f"export header lacks columns {missing[:5]}")
-    return layouts
-
-
-def with_fields(classified: DataFrame) -> tuple[DataFrame, list[list[str]]]:
-    """Adds ``fields`` (the split line) and ``_layout`` (index into the returned layouts)."""
-    layouts = _layouts(classified)
-    split = F.split(F.col("text"), r"\|", -1)
-    out = classified.select("*", split.alias("fields"))
-    if len(layouts) <= 1:
-        return out.withColumn("_layout", F.lit(0)), layouts or [EXPECTED]
-    per_file = classified.where(F.col("kind") == "header").select(
-        "file_name",
-        F.coalesce(*[F.when(F.col("text") == F.lit("|".join(names)), F.lit(i)) for i, names in enumerate(layouts)])
-        .alias("_layout"),
-    )
-    return out.join(checked_broadcast(per_file), "file_name", "left"), layouts
+def _positions(header: Column) -> Column:
+    """1-based position of every expected column in a header line; a missing one fails the load."""
+    names = F.transform(F.split(header, r"\|", -1), F.trim)
 
+    def position(name):
+        found = F.array_position(names, name)
+        message = F.concat(F.lit("export header lacks column "), F.lit(name))
+        return F.when(found > 0, found.cast("int")).otherwise(F.raise_error(message).cast("int"))
+
+    return F.array(*[position(c) for c in EXPECTED])
 
-def field_of(name: str, layouts: list[list[str]]) -> Column:
-    """The raw text of column ``name`` for a line (null when the line is too short)."""
-    def pos(names):
-        return [n.strip() for n in names].index(name) + 1
 
-    if len(layouts) == 1:
-        idx = F.lit(pos(layouts[0]))
-    else:
-        idx = F.coalesce(*[F.when(F.col("_layout") == i, F.lit(pos(n))) for i, n in enumerate(layouts)])
-    return F.try_element_at(F.col("fields"), idx)
+def with_fields(classified: DataFrame) -> DataFrame:
+    """Adds ``fields`` (the split line) and ``positions`` (where its file has each expected column).
+
+    Lines of a file without a header are read in the expected order.
+    """
+    headers = classified.where(F.col("kind") == "header")
+    expected = F.array(*[F.lit(i + 1) for i in range(len(EXPECTED))])
+    split = classified.select("*", F.split(F.col("text"), r"\|", -1).alias("fields"))
+    layouts = headers.select(_positions(F.col("text")).alias("p")).distinct().take(2)
+    if len(layouts) < 2:
+        known = F.array(*[F.lit(i) for i in layouts[0]["p"]]) if layouts else expected
+        return split.select("*", known.alias("positions"))
+    per_file = headers.groupBy("file_name").agg(F.min(_positions(F.col("text"))).alias("_own"))
+    return split.join(per_file, "file_name", "left").select(
+        *split.columns, F.coalesce("_own", expected).alias("positions"))
+
+
+def field_of(name: str) -> Column:
+    """The raw text of column ``name`` for a line (null when the line is too short)."""
+    return F.try_element_at(F.col("fields"), F.col("positions")[EXPECTED.index(name)])
 
 
 def _value(raw: Column) -> Column:
@@ -133,9 +123,9 @@ def parse(lines: DataFrame) -> DataFrame:
     Columns: ``file_name, line_no, line, received_at``, the trimmed values as ``v_{col}`` and
     ``reason`` (null for a valid line, else 'field_count' or 'bad_value').
     """
-    fielded, layouts = with_fields(classify(lines))
+    fielded = with_fields(classify(lines))
     data = fielded.where(F.col("kind") == "data")
-    values = {c: _value(field_of(c, layouts)) for c in EXPECTED}
+    values = {c: _value(field_of(c)) for c in EXPECTED}
     ok = F.lit(True)
     for c in EXPECTED:
         ok = ok & F.coalesce(_check(c, values[c]), F.lit(False))
@@ -184,6 +174,6 @@ def check_footers(lines: DataFrame) -> None:
 
 def raw_rows(lines: DataFrame) -> DataFrame:
     """Every non-header, non-blank line (footers included) split into text columns as written."""
-    fielded, layouts = with_fields(classify(lines))
+    fielded = with_fields(classify(lines))
     rows = fielded.where(F.col("kind").isin("data", "footer"))
-    return rows.select(*[field_of(c, layouts).alias(c) for c in EXPECTED], "file_name", "line_no")
+    return rows.select(*[field_of(c).alias(c) for c in EXPECTED], "file_name", "line_no")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from panelforge.model.propensity import stopped
+from panelforge.operators.quantiles import exact_quantiles
 from panelforge.operators.selection import correlation_pairs
 from panelforge.plans.panel_jobs import canonical_region
 from panelforge.session import output_path
@@ -48,3 +50,28 @@ def test_boosting_stops_at_the_first_gap():
     curve = [3.0, 2.0, *[2.5] * 150, 1.0]
     assert stopped(curve, 150) == (2, 152)
     assert stopped(curve, 151) == (153, None)
+
+
+@pytest.mark.parametrize("rows_per_bucket", [2, 1000])
+def test_quantiles_of_mostly_equal_values(spark, rows_per_bucket):
+    values = {"a": [7.0] * 60 + [float(v) for v in range(20)] + [None] * 5, "b": [1.0, 2.0], "c": [None]}
+    df = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs], "g string, v double")
+    got = exact_quantiles(df, ["g"], "v", [0.05, 0.5, 0.95], rows_per_bucket=rows_per_bucket).collect()
+    for g, *quantiles in got:
+        known = [v for v in values[g] if v is not None]
+        want = np.quantile(known, [0.05, 0.5, 0.95]).tolist() if known else [None] * 3
+        assert quantiles == pytest.approx(want) if known else quantiles == want
+    assert len(got) == 3
+    assert tuple(exact_quantiles(df.limit(0), [], "v", [0.5]).first()) == (None,)
+
+
+def test_each_file_is_read_by_its_own_header(spark):
+    names = [c for c, _ in export.EXPORT_COLUMNS]
+    values = {"client_id": "1", "Month": "2019-01-01", "Target": "0", "Region": "North"}
+    rows = []
+    for name, order in (("plain", names), ("reversed", names[::-1])):
+        rows += [(name, 1, "|".join(order)), (name, 2, "|".join(values.get(c, "") for c in order))]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string").withColumn(
+        "received_at", F.current_timestamp())
+    got = export.typed_records(export.parse(df)).select("client_id", "Target", "Region").collect()
+    assert [tuple(r) for r in got] == [(1, 0, "North")] * 2

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from panelforge.plans import review_jobs
 from tests.oracle import assert_same
 
 JOB_MODULES = [
@@ -16,6 +17,7 @@ JOB_MODULES = [
     "panelforge.plans.selection_jobs",
     "panelforge.plans.export_jobs",
     "panelforge.plans.abt_jobs",
+    "panelforge.plans.review_jobs",
 ]
 
 
@@ -38,3 +40,12 @@ def test_matches_reference_sql(spark, data_root, scale, job, sql):
     if not os.path.isdir(data_dir):
         data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_export_changes(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    if not os.path.isdir(data_dir):
+        data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
+    changes = review_jobs.export_change_report(spark, data_dir)
+    assert_same(changes.drop("old_value", "new_value"), data_dir, review_jobs.EXPORT_CHANGES_SQL)
