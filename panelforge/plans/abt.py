@@ -63,12 +63,14 @@ ACTIVITY_STATS = (("mean", F.avg), ("min", F.min), ("max", F.max))
 class AbtOptions:
     money_from: str = "first"
     leak_free: bool = False
+    history: int | None = None      # with leak_free: only this many months up to the anchor
     sigmas: float = 3.0
 
 
-def prepared_panel(records: DataFrame, spec: PanelSpec = BANK_PANEL, leak_free: bool = False) -> DataFrame:
+def prepared_panel(records: DataFrame, spec: PanelSpec = BANK_PANEL, leak_free: bool = False,
+                   history: int | None = None) -> DataFrame:
     """Cohort records with ``TGT``, the average balance imputed from the first/last balance,
-    and (with ``leak_free``) only the training months kept."""
+    and (with ``leak_free``) only the training months, or the last ``history`` of them, kept."""
     cp = cohort_panel(records, spec)
     cp = cp.withColumn(
         "SavingAccount_Balance_Average",
@@ -76,7 +78,7 @@ def prepared_panel(records: DataFrame, spec: PanelSpec = BANK_PANEL, leak_free:
                          "SavingAccount_Balance_LastDate"),
     )
     if leak_free:
-        cp = cp.where(F.col(spec.period) <= F.lit(spec.anchor))
+        cp = cp.where(F.col(spec.period).isin(spec.training_months[-(history or 0):]))
     return cp
 
 
@@ -137,7 +139,9 @@ def abt_aggregates(spec: PanelSpec, options: AbtOptions) -> list[Column]:
     """Every per-client output of the ABT as aggregate expressions (one ``groupBy``)."""
     anchor = spec.anchor
     aggs = [F.max("TGT").cast("int").alias("TGT")]
-    aggs += [_at(anchor, c).alias(c) for c in activity_names()]
+    # A client without a value at the anchor month was not active in it.
+    aggs += [_at(anchor, c).alias(c) if c == "Package_Active" else F.coalesce(_at(anchor, c), F.lit(0)).alias(c)
+             for c in activity_names()]
     aggs += [fn(F.col(c)).cast("double").alias(f"{c}_{name}") for c in ACTIVITY_FIELDS for name, fn in ACTIVITY_STATS]
     aggs += identity_aggregates(spec, anchor if options.leak_free else spec.repair_period)
     for f in spec.money_fields:
@@ -217,7 +221,7 @@ def money_names(spec: PanelSpec = BANK_PANEL) -> list[str]:
 def build_abt(records: DataFrame, price_index: DataFrame, spec: PanelSpec = BANK_PANEL,
               options: AbtOptions = AbtOptions()) -> DataFrame:
     """The ABT from the deduplicated panel: client_id, anchor activity, TGT, identity, money."""
-    cp = prepared_panel(records, spec, options.leak_free)
+    cp = prepared_panel(records, spec, options.leak_free, options.history)
     rows = cleaned_money(cp, price_index, spec, options.sigmas).select("*", *activity_columns())
     per_client = rows.groupBy(spec.entity).agg(*abt_aggregates(spec, options))
     return per_client.select(

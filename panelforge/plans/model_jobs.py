@@ -7,11 +7,14 @@ alone comes from the prediction months.  Fitted models are saved under the share
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.model import propensity as pm
 from panelforge.operators import evaluation
+from panelforge.operators.ranking import percentile_rank
 from panelforge.plans import abt
 from panelforge.plans.abt_jobs import prune_and_encode
 from panelforge.plans.common import cohort, price_index, records
@@ -103,14 +106,18 @@ def train_early_stopping(spark: SparkSession, data_dir: str, max_rounds: int = 1
     return spark.createDataFrame(rows, "round int, valid_logloss double, is_best boolean")
 
 
+def _best_rounds(model, path: str, held_out: DataFrame) -> tuple[list[float | None], int]:
+    """ROC AUC on ``held_out`` for every candidate number of rounds, and the index of the first best."""
+    scored = materialize(pm.prefix_scores(model, path, held_out, ROUND_CANDIDATES))
+    aucs = [pm.auc(scored, f"p_{k}") for k in ROUND_CANDIDATES]
+    return aucs, max(range(len(aucs)), key=lambda i: (aucs[i] if aucs[i] is not None else -1.0, -i))
+
+
 def select_boost_rounds(spark: SparkSession, data_dir: str, depth: int = 4, rate: float = 0.1) -> DataFrame:
     """Test ROC AUC for 25..150 rounds from one 150-round fit scored by prefix; the first best wins."""
     enc = encoded(spark, data_dir)
-    model = pm.gbt(depth=depth, rate=rate, rounds=max(ROUND_CANDIDATES)).fit(
-        enc.table.where(F.col("split") == "train"))
-    scored = materialize(pm.prefix_scores(model, enc.table.where(F.col("split") == "test"), ROUND_CANDIDATES))
-    aucs = [evaluation.roc_auc(scored, f"p_{k}", "TGT").first()["auc"] for k in ROUND_CANDIDATES]
-    best = max(range(len(aucs)), key=lambda i: (aucs[i] if aucs[i] is not None else -1.0, -i))
+    model, path = _fit_and_save(spark, enc, "gbt-rounds", depth=depth, rate=rate, rounds=max(ROUND_CANDIDATES))
+    aucs, best = _best_rounds(model, path, enc.table.where(F.col("split") == "test"))
     rows = [(k, a, i == best) for i, (k, a) in enumerate(zip(ROUND_CANDIDATES, aucs))]
     return spark.createDataFrame(rows, "rounds int, test_auc double, is_best boolean")
 
@@ -131,18 +138,22 @@ def grid_search_cv(spark: SparkSession, data_dir: str, depths=DEPTHS, rates=RATE
 def propensity_model_report(spark: SparkSession, data_dir: str, depths=DEPTHS, rates=RATES,
                             tuning_rounds: int = 100) -> DataFrame:
     """The whole modelling job on the leak-free base table: prune and encode, tune depth and
-    rate, choose rounds, train, rank features, refit on the top 25, and report ROC AUCs and
-    train/test deciles as ``(section, key, value)`` rows.  The ROC curve is written beside."""
+    rate, choose rounds, train, rank features, refit on the top 25, and report ROC AUCs,
+    the test ROC curve and train/test deciles as ``(section, key, value)`` rows.
+
+    Only train clients decide what is pruned, how values are scaled and, through a held-out fifth of
+    them, the number of rounds; test clients are scored once, at the end."""
     out = output_path(spark, "propensity-report")
-    enc = pm.prepare(prune_and_encode(leak_free_table(spark, data_dir), out))
+    table = pm.split_clients(leak_free_table(spark, data_dir))
+    enc = pm.prepare(prune_and_encode(table, out, fit_on=F.col("split") == "train").drop("split"))
     grid, _ = pm.cross_validate(enc, depths, rates, tuning_rounds)
     depth, rate, cv_auc = max(sorted(grid), key=lambda r: r[2])
     train = enc.table.where(F.col("split") == "train")
     test = enc.table.where(F.col("split") == "test")
-    model = pm.gbt(depth=depth, rate=rate, rounds=max(ROUND_CANDIDATES)).fit(train)
-    scored = materialize(pm.prefix_scores(model, test, ROUND_CANDIDATES))
-    aucs = [evaluation.roc_auc(scored, f"p_{k}", "TGT").first()["auc"] or 0.0 for k in ROUND_CANDIDATES]
-    rounds = ROUND_CANDIDATES[max(range(len(aucs)), key=lambda i: (aucs[i], -i))]
+    folds = materialize(pm.stratified_folds(train))
+    model = pm.gbt(depth=depth, rate=rate, rounds=max(ROUND_CANDIDATES)).fit(folds.where("fold > 0"))
+    model.write().save(f"{out}/rounds-model")
+    rounds = ROUND_CANDIDATES[_best_rounds(model, f"{out}/rounds-model", folds.where("fold = 0"))[1]]
     final = pm.gbt(depth=depth, rate=rate, rounds=rounds).fit(train)
     path = f"{out}/model"
     final.write().save(path)
@@ -152,7 +163,9 @@ def propensity_model_report(spark: SparkSession, data_dir: str, depths=DEPTHS, r
     refit = pm.gbt(depth=depth, rate=rate, rounds=rounds).fit(narrow.table.where(F.col("split") == "train"))
     scored_all = pm.probability(refit, narrow.table)
     test_scored = scored_all.where(F.col("split") == "test")
-    evaluation.roc_curve(test_scored, "Prob1", "TGT").write.parquet(f"{out}/roc_curve")
+    curve = materialize(evaluation.roc_curve(test_scored, "Prob1", "TGT"))
+    points = curve.select(F.col("threshold").cast("string").alias("key"), "fpr", "tpr").unpivot(
+        "key", ["fpr", "tpr"], "axis", "value").select(F.concat(F.lit("roc_"), "axis").alias("section"), "key", "value")
     deciles = evaluation.decile_report(scored_all, "Prob1", "TGT", "split")
     summary = [
         ("tuning", "max_depth", float(depth)), ("tuning", "learning_rate", float(rate)),
@@ -171,4 +184,33 @@ def propensity_model_report(spark: SparkSession, data_dir: str, depths=DEPTHS, r
         F.concat(F.col("decil").cast("string"), F.lit("_positives")).alias("key"),
         F.col("positives").cast("double").alias("value"),
     ))
-    return head.unionByName(dec)
+    return head.unionByName(dec).unionByName(points)
+
+
+# --- the next campaign -------------------------------------------------------------------------
+
+HISTORY = len(SPEC.training_months)
+# The same conditions at the latest month, from which no later month is left to predict.
+LATEST = replace(SPEC, anchor=SPEC.last_month, lead=0, predict=0)
+# Dates and amounts in current prices drift between the two anchors; tenures and real amounts do not.
+DRIFTING = ("Month", "First_product_dt", "Last_product_dt", "Payments",
+            *[c for c in abt.money_names(SPEC) if "_CER" not in c])
+
+
+def score_next_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients eligible in the latest month with their probability to convert and its decile.
+
+    The model learns from the clients eligible at the anchor month, six months of features and the
+    conversions that followed.  The same features three months later are scored.  The model is saved
+    and the ranked list is written as a table.
+    """
+    out = output_path(spark, "next-campaign")
+    recs, prices = materialize(records(spark, data_dir)), price_index(spark, data_dir)
+    options = abt.AbtOptions(leak_free=True, history=HISTORY)
+    past, latest = (materialize(abt.build_abt(recs, prices, spec, options).drop(*DRIFTING)) for spec in (SPEC, LATEST))
+    cats = pm.text_categories(past)
+    model = pm.gbt().fit(materialize(pm.encode_features(past, cats)[0]))
+    model.write().save(f"{out}/model")
+    scored = pm.probability(model, pm.encode_features(latest, cats)[0]).select("client_id", "TGT", "Prob1")
+    percentile_rank(scored, "client_id", "Prob1").select("client_id", "Prob1", "decil").write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
