@@ -63,10 +63,13 @@ def with_fields(classified: DataFrame) -> DataFrame:
     headers = classified.where(F.col("kind") == "header")
     expected = F.array(*[F.lit(i + 1) for i in range(len(EXPECTED))])
     split = classified.select("*", F.split(F.col("text"), r"\|", -1).alias("fields"))
-    layouts = headers.select(_positions(F.col("text")).alias("p")).distinct().take(2)
+    layouts = headers.select("text").distinct().take(2)
     if len(layouts) < 2:
-        known = F.array(*[F.lit(i) for i in layouts[0]["p"]]) if layouts else expected
-        return split.select("*", known.alias("positions"))
+        names = [n.strip() for n in layouts[0]["text"].split("|")] if layouts else EXPECTED
+        missing = [c for c in EXPECTED if c not in names]
+        if missing:
+            raise ValueError(f"export header lacks columns {missing[:5]}")
+        return split.select("*", F.array(*[F.lit(names.index(c) + 1) for c in EXPECTED]).alias("positions"))
     per_file = headers.groupBy("file_name").agg(F.min(_positions(F.col("text"))).alias("_own"))
     return split.join(per_file, "file_name", "left").select(
         *split.columns, F.coalesce("_own", expected).alias("positions"))
