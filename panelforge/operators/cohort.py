@@ -8,8 +8,6 @@ aggregates are small and never skewed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,13 +124,6 @@ def cohort_panel(
     )
 
 
-def snapshot_at(records: DataFrame, period_value, cols: Sequence[str] | None = None,
-                spec: PanelSpec = BANK_PANEL) -> DataFrame:
-    """Records of one period, restricted to ``cols`` (pushed down to the scan as a filter)."""
-    out = records.where(F.col(spec.period) == F.lit(period_value))
-    return out.select(*cols) if cols else out
-
-
 def assign_windows(spec: PanelSpec = BANK_PANEL) -> Column:
     """'training' up to the anchor, 'lead' for the lead months, 'prediction' after; else null."""
     return (

@@ -35,11 +35,3 @@ def dedupe_keep_first(
         *[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns],
         *([F.col(count_as)] if count_as else []),
     )
-
-
-def dedupe_panel(panel: DataFrame, spec=None) -> DataFrame:
-    """The deduplicated panel: first delivered record per (entity, period)."""
-    from panelforge.spec import BANK_PANEL
-
-    spec = spec or BANK_PANEL
-    return dedupe_keep_first(panel, [spec.entity, spec.period], spec.order)

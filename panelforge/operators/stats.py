@@ -73,8 +73,3 @@ def first_non_null(df: DataFrame, by: str, order: str, cols: Sequence[str]) -> D
     return df.groupBy(by).agg(
         *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in cols]
     )
-
-
-def group_distinct_values(df: DataFrame, by: Sequence[str], col: str, name: str) -> DataFrame:
-    """Sorted distinct non-null values per group (empty array when all are null)."""
-    return df.groupBy(*by).agg(F.sort_array(F.collect_set(col)).alias(name))

@@ -12,6 +12,7 @@ from panelforge.operators.selection import correlation_pairs
 from panelforge.plans.panel_jobs import canonical_region
 from panelforge.session import output_path
 from panelforge.sources import export
+from panelforge.sources.delimited import read_export
 
 
 def test_correlation_of_a_side_that_is_constant_where_the_other_is_present(spark):
@@ -75,3 +76,11 @@ def test_each_file_is_read_by_its_own_header(spark):
         "received_at", F.current_timestamp())
     got = export.typed_records(export.parse(df)).select("client_id", "Target", "Region").collect()
     assert [tuple(r) for r in got] == [(1, 0, "North")] * 2
+
+
+def test_an_export_file_is_read_without_its_footer(spark):
+    path = output_path(spark, "test-export-file")
+    lines = ["client_id|Region", "1|Córdoba", "x2|North", "", "(2 rows affected)"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    got = read_export(spark, path, "client_id", "client_id bigint, Region string").collect()
+    assert [tuple(r) for r in got] == [(1, "Córdoba"), (None, "North")]
