@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.scalar import debit_bucket
 from panelforge.plans.common import DEDUPED_SQL, records, sql_with
-from panelforge.session import output_path
+from panelforge.session import materialize, output_path
 from panelforge.sources import export
 from panelforge.sources.delimited import read_delimited, write_delimited
 from panelforge.sources.tables import read_export_lines, read_panel
@@ -156,14 +156,37 @@ SELECT {', '.join('d."' + c + '"' for c in EXPECTED)}, 'panel' AS source FROM de
 WHERE NOT EXISTS (SELECT 1 FROM best b WHERE b.client_id = d.client_id AND b."Month" = d."Month")""")
 
 
+def add_version(months: DataFrame, table: str, version: int) -> None:
+    """Writes whole months of the panel as a new version in the kept table at ``table``."""
+    months.write.mode("errorifexists").partitionBy("Month").parquet(f"{table}/version={version}")
+
+
+def current_panel(spark: SparkSession, table: str) -> DataFrame:
+    """The kept panel table: every month in its latest version."""
+    stored = spark.read.parquet(table)
+    latest = stored.groupBy("Month").agg(F.max("version").alias("version"))
+    return stored.join(latest, ["Month", "version"]).select(*EXPECTED, "source")
+
+
+def merge_into_panel(spark: SparkSession, table: str, updates: DataFrame) -> None:
+    """Merges export records into the kept panel table by client and month.
+
+    Only the months that ``updates`` touches are read and written again, as a new version beside the
+    old ones, and nothing is deleted.  Repeating a merge leaves the same rows.  One merge may run at a
+    time; if one stops while it writes, remove its version's folder before the next.
+    """
+    touched = updates.select("Month").distinct()
+    months = current_panel(spark, table).join(touched, "Month", "left_semi")
+    version = spark.read.parquet(table).agg(F.max("version")).first()[0] + 1
+    add_version(upsert(months, updates, ["client_id", "Month"]), table, version)
+
+
 def upsert_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated panel with export records merged in by (client, month), written as a table."""
-    panel = records(spark, data_dir).select(*EXPECTED)
-    parsed = export.typed_records(export.parse(read_export_lines(spark, data_dir)))
-    merged = upsert(panel, parsed, ["client_id", "Month"])
-    path = output_path(spark, "panel-merged")
-    merged.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """The deduplicated panel, kept as a table by month, with the export's records merged into it."""
+    table = output_path(spark, "panel")
+    add_version(records(spark, data_dir).select(*EXPECTED, F.lit("panel").alias("source")), table, 0)
+    merge_into_panel(spark, table, materialize(export.typed_records(export.parse(read_export_lines(spark, data_dir)))))
+    return current_panel(spark, table)
 
 
 # --- delimited extract -------------------------------------------------------------------------

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.plans import abt
-from panelforge.plans.export_jobs import upsert
+from panelforge.plans.export_jobs import add_version, current_panel, merge_into_panel
 from panelforge.spec import BANK_PANEL, EXPORT_COLUMNS
 from panelforge.streaming.ingest import panel_schema
 
@@ -64,13 +64,21 @@ def test_variants(panel, prices):
     assert (short.Operations_ATM_min, short.Operations_ATM_max) == (5, 6)
 
 
-def test_merging_an_export_twice_changes_nothing_more(panel):
+def test_merging_an_export_twice_changes_nothing_more(spark, panel, tmp_path):
+    table = str(tmp_path / "panel")
     names = [c for c, _ in EXPORT_COLUMNS]
     first = panel.select(*names)
-    at = F.lit(dt.datetime(2019, 5, 1)).alias("received_at")
-    export = first.where("client_id = 3").withColumn("client_id", F.col("client_id") + F.col("Target") * 6).select(
-        *names, at, F.lit(2).cast("long").alias("line_no"))
-    once = upsert(first, export, ["client_id", "Month"])
-    twice = upsert(once, export, ["client_id", "Month"])
-    assert once.count() == first.count() + 1 and once.where("source = 'export'").count() == 9
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    # Two months of client 3 are restated, and in the later one a client 9 appears.
+    restated = first.where("client_id = 3").where(F.col("Month").isin(*MONTHS[6:8]))
+    export = restated.unionByName(restated.where("Target = 1").withColumn("client_id", F.lit(9).cast("long"))).select(
+        *names, F.lit(dt.datetime(2019, 5, 1)).alias("received_at"), F.lit(2).cast("long").alias("line_no"))
+    add_version(first.withColumn("source", F.lit("panel")), table, 0)
+    merge_into_panel(spark, table, export)
+    once = current_panel(spark, table)
+    assert once.count() == first.count() + 1 and once.where("source = 'export'").count() == 3
+    rows = sorted(once.collect(), key=str)
+    merge_into_panel(spark, table, export)
+    assert sorted(current_panel(spark, table).collect(), key=str) == rows
+    versions = spark.read.parquet(table).groupBy("Month").agg(F.max("version").alias("v")).collect()
+    assert {r.Month for r in versions if r.v == 2} == set(MONTHS[6:8])
+    assert {r.v for r in versions} == {0, 2}
