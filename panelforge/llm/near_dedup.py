@@ -1,14 +1,14 @@
-"""Near-duplicate documents by one-permutation MinHash, banded buckets and star-shaped candidates.
+"""Near-duplicate documents by one-permutation MinHash, banded buckets and exact comparison.
 
 Each document's set of word shingles is hashed once.  The hash range is cut into bins, the
 smallest hash of each bin is the signature, and an empty bin borrows from a filled one along a
 probe sequence that depends on the bin alone (optimal densification).  Documents that agree on
 all rows of a band share a bucket.
 
-A bucket of n documents gives n - 1 candidates: each member with the bucket's centre.  Candidates
-are confirmed on the full shingle sets.  Buckets whose members are not yet in one component are
-tried again with other centres until a pass finds nothing new, so that two similar documents
-that both differ from one centre still meet.
+Links are found on the full shingle sets in two steps.  First each member of a bucket is compared
+with the bucket's centre, which joins most groups at the cost of one pair a member.  Then, in every
+bucket that still holds several components, each member outside the largest one is compared with all
+members of other components, so that no link between two documents that share a bucket is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ BANDS = 32
 BAND_ROWS = 4
 # Two documents of similarity 0.75 miss all 32 bands with probability (1 - 0.75**4)**32 = 5e-6.
 BINS = BANDS * BAND_ROWS
+# Members of a bucket are compared in blocks of about this many shingles, which bounds a task's memory.
+BLOCK_SHINGLES = 1 << 19
 
 _BIN_BITS = np.uint64(64 - BINS.bit_length() + 1)
 _BIN_STARTS = np.arange(BINS, dtype=np.uint64) << _BIN_BITS
@@ -95,20 +97,64 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _candidates(buckets: DataFrame, order: F.Column) -> DataFrame:
-    """``(a, b)``: each bucket's centre with every member that is in another component and near
-    enough in size.  The centre is the first in ``order`` of the bucket's largest component, so a
-    few stragglers beside a large component give a few pairs."""
-    inner = buckets.groupBy("key", "component").agg(
-        F.count("*").alias("members"), F.min(F.struct(order.alias("o"), "id", "n")).alias("c"))
-    centres = inner.groupBy("key").agg(
-        F.min(F.struct(-F.col("members"), "c", F.col("component").alias("ac"))).alias("s"), F.count("*").alias("parts")
-    ).where("parts > 1").select("key", F.col("s.c.id").alias("a"), F.col("s.c.n").alias("an"), "s.ac")
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """``(a, b)``: each bucket's centre, its smallest id, with every member that is near enough in size."""
+    centres = buckets.groupBy("key").agg(F.min(F.struct("id", "n")).alias("c")).select(
+        "key", F.col("c.id").alias("a"), F.col("c.n").alias("an"))
     near = (SIMILAR[1] * F.least("n", "an") >= SIMILAR[0] * F.greatest("n", "an"))
-    return (buckets.join(centres, "key").where((F.col("component") != F.col("ac")) & near)
+    return (buckets.join(centres, "key").where((F.col("id") != F.col("a")) & near)
             .select("a", F.col("id").alias("b")).distinct())
 
 
+def _cells(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(key, cell, id, component, probe)``: who is still to be compared with whom.
+
+    In each cell all ``probe`` members, those outside the bucket's largest component, are compared
+    with all members.  A bucket's probes are cut into ``rows`` blocks and its members into ``columns``
+    blocks; every pair of blocks is a cell.  Buckets of two were settled by their centre, and of
+    buckets with the same members one is enough.
+    """
+    now = buckets.join(labels, "id", "left").select("id", "n", "key", F.coalesce("component", "id").alias("component"))
+    parts = now.groupBy("key", "component").agg(
+        F.count("*").alias("members"), F.sum(F.col("n") + 100).alias("weight"),
+        F.bit_xor(F.xxhash64("id")).alias("set_a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("set_b"))
+    blocks = lambda weight: F.ceil(weight / BLOCK_SHINGLES).cast("int")
+    split = parts.groupBy("key").agg(
+        F.count("*").alias("parts"), F.sum("members").alias("members"), F.sum("weight").alias("weight"),
+        F.bit_xor("set_a").alias("set_a"), F.bit_xor("set_b").alias("set_b"),
+        F.max(F.struct("weight", "component")).alias("top")).where("parts > 1 and members > 2")
+    split = split.groupBy("members", "set_a", "set_b").agg(F.min(F.struct(
+        "key", F.col("top.component").alias("largest"), blocks(F.col("weight") - F.col("top.weight")).alias("rows"),
+        blocks(F.col("weight")).alias("columns"))).alias("s")).select("s.*")
+    row, column = F.pmod(F.xxhash64("id", F.lit(2)), "rows"), F.pmod(F.xxhash64("id", F.lit(3)), "columns")
+    as_member = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: r * F.col("columns") + column)
+    as_probe = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: row * F.col("columns") + c)
+    return (now.join(split, "key").withColumn("probe", F.col("component") != F.col("largest"))
+            .select("key", F.explode(F.when(F.col("probe"), F.array_union(as_member, as_probe)).otherwise(as_member))
+                    .alias("cell"), "id", "component", "probe"))
+
+
+def _joined(cell: pa.Table) -> pa.Table:
+    """Links that join the components of a cell, one for each two components that become one."""
+    ids, component = cell.column("id").to_numpy(), cell.column("component").to_numpy().copy()
+    sets = [np.unique(shingles(words, SHINGLE_WORDS)) for words in word_hashes(as_bytes(cell.column("text")))]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(distinct), np.uint8)
+    links = []
+    for i in np.flatnonzero(cell.column("probe").to_numpy()):
+        own = codes[starts[i] : starts[i] + sizes[i]]
+        marked[own] = 1
+        common = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+        marked[own] = 0
+        for j in np.flatnonzero(SIMILAR[1] * common >= SIMILAR[0] * (sizes[i] + sizes - common)):
+            if component[i] != component[j]:
+                links.append((ids[i], ids[j]))
+                component[component == component[j]] = component[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Component of each document under links of shingle-set similarity 0.75 or more.
 
@@ -127,39 +173,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = (sketches.where("n > 0").groupBy(*same)
              .agg(F.min("id").alias("id"), F.first("keys").alias("keys")))
     nodes = stored(nodes, "nodes")
-    buckets = nodes.select("id", "n", F.explode("keys").alias("key"), F.col("id").alias("component"))
+    buckets = nodes.select("id", "n", F.explode("keys").alias("key"))
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
     buckets = stored(buckets.join(shared, "key", "left_semi"), "buckets")
     texts = stored(own.join(buckets.select("id").distinct(), "id", "left_semi"), "texts")
 
-    links = None
-    labels = None
-    tried = None
-    attempt = 0
-    while True:
-        order = F.col("id") if attempt == 0 else F.xxhash64("id", "key", F.lit(attempt))
-        pairs = _candidates(buckets, order)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "candidates")
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = stored(
-            pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_confirmed, "a long, b long"), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
-        buckets = _still_open(buckets, labels)
-        attempt += 1
-
-    if labels is None:
-        nodes = nodes.select(*same, F.col("id").alias("component_id"))
-    else:
-        nodes = nodes.join(labels, "id", "left").select(
-            *same, F.coalesce("component", "id").alias("component_id"))
+    pairs = stored(_candidates(buckets), "candidates")
+    links = stored(
+        pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .select("a", "b", "text_a", "text_b")
+        .mapInArrow(_confirmed, "a long, b long"), "links")
+    labels = connected_components(links)
+    more = stored(stored(_cells(buckets, labels), "cells").join(texts, "id").groupBy("key", "cell")
+                  .applyInArrow(_joined, "a long, b long"), "links")
+    if not more.isEmpty():
+        labels = connected_components(links.unionByName(more))
+
+    nodes = nodes.join(labels, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     # A set's node has its smallest id, so a component's smallest node is its smallest document.
     return (sketches.drop("keys").join(nodes, same, "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -167,14 +198,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.col(id_col) == F.col("component_id")))
 
 
-def _still_open(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """The buckets whose members are in more than one component, with current components."""
-    now = buckets.drop("component").join(labels, "id", "left").select(
-        "id", "n", "key", F.coalesce("component", "id").alias("component"))
-    split = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return stored(now.join(split.where("low < high").select("key"), "key", "left_semi"), "buckets")
-
-
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate component, that of the smallest id."""
     gone = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col)

@@ -69,6 +69,36 @@ def test_near_duplicates_match_brute_force(spark, seed):
     assert got == brute_components(docs)
 
 
+def edited(words, edits, rng):
+    out = list(words)
+    for i in rng.sample(range(len(out)), edits):
+        out[i] = f"x{rng.random()}"
+    return out
+
+
+def test_similar_documents_meet_beside_others_in_all_their_buckets(spark):
+    """Each bucket of the two similar documents also holds a smaller id that is similar to neither."""
+    rng = random.Random(5)
+    left = [f"w{i}" for i in range(400)]
+    docs = [(i, " ".join(edited(left, 20, rng))) for i in range(100)]
+    docs += [(100, " ".join(left)), (101, " ".join(edited(left, 8, rng)))]
+    want = brute_components(docs)
+    assert want[101][1] == 100 and len({root for _, root, _ in want.values()}) == 101
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r[0]: tuple(r)[1:] for r in near_dedup.near_duplicates(df).collect()} == want
+
+
+def test_blocks_of_a_bucket_bring_all_pairs_of_components_together(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    buckets = spark.createDataFrame([(i, 50, 7) for i in range(60)], "id long, n long, key long")
+    labels = spark.createDataFrame([(i, 0) for i in range(30)], "id long, component long")
+    cells = {}
+    for r in near_dedup._cells(buckets, labels).collect():
+        cells.setdefault(r.cell, []).append(r)
+    met = {(a.id, b.id) for c in cells.values() for a in c if a.probe for b in c}
+    assert len(cells) > 1 and met >= {(a, b) for a in range(30, 60) for b in range(60)}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(empty).collect() == []
