@@ -2,10 +2,12 @@
 
 Markup is stripped into lines, one per block of the page.  What can't be article text by its element
 or its class (menus, headers, footers, sidebars, notices, adverts, forms, scripts, reader comments)
-is left out, and the borders of article and main elements become blank lines.  Text lengths are then
-summed over sliding windows of lines; outside an article element, text inside links counts as
-nothing.  The densest window belongs to the article.  The text surges where the sums last rise from
-nothing before that window, and dives where they first fall back to nothing after it.
+is left out.  An article inside a division with such a class is read all the same, since page wrappers
+are often named after what stands beside the article.  The borders of article and main elements become
+blank lines.  Text lengths are then summed over sliding windows of lines; outside an article element,
+text inside links counts as nothing.  The densest window belongs to the article.  The text surges where
+the sums last rise from nothing before that window, and dives where they first fall back to nothing
+after it.
 """
 
 from __future__ import annotations
@@ -27,12 +29,22 @@ _NEVER_CLOSED = {"area", "base", "br", "col", "embed", "hr", "img", "input", "li
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
            "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
            "u", "var", "wbr"}
+# What ends an open paragraph, and where the search for an open paragraph stops.
+_BLOCKS = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+           "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
+           "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+_SCOPES = {"html", "table", "caption", "td", "th", "button", "object", "template"}
+# What an item ends, if it is still open in the same list.
+_ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 # Names of classes, ids and roles, between any signs, that mark what isn't article text.
 _SIDE_NAMES = re.compile(
     r"(?:^|[\W_])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|notices?|"
     r"alert|popup|modal|newsletter|subscribe|sidebar|side|widget|nav|navbar|navigation|menu|breadcrumbs?|"
     r"header|masthead|footer|copyright|comments?|replies|disqus|related|recommended|share|sharing|social|"
     r"login|signup|search|pagination|pager|toolbar|contentinfo|complementary)(?:$|[\W_])", re.I)
+# Names such as has-sidebar tell what a page's layout has, not what the element is.
+_LAYOUT_NAMES = re.compile(r"(?<![^\W_])(?:has|with|without|no)[-_]\S*", re.I)
+_REMARK_NAMES = re.compile(r"(?:^|[\W_])(?:comment|reply)(?:$|[\W_])", re.I)
 
 
 class _Lines(HTMLParser):
@@ -44,8 +56,10 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
         self.counted = 0
-        self.open: list[tuple[str, bool]] = []
-        self.hidden = self.articles = self.links = 0
+        # Open elements, each with ``hidden`` and ``beside`` as they were before it.
+        self.open: list[tuple[str, bool, bool]] = []
+        self.hidden = self.beside = False
+        self.articles = self.links = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -59,21 +73,52 @@ class _Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self.flush()
+        self.end_open(tag)
         if tag in _NEVER_CLOSED:
             return
-        side = tag in _NOT_TEXT or (tag == "header" and not self.articles)
-        if not side and tag not in ("html", "body", "article", "main"):
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            side = bool(names and _SIDE_NAMES.search(names)) or any(
-                k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        self.open.append((tag, side))
-        self.hidden += side
+        self.open.append((tag, self.hidden, self.beside))
+        names = _LAYOUT_NAMES.sub("", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
+        if tag in _NOT_TEXT or (tag == "header" and not self.articles):
+            self.hidden = True
+        elif tag in ("article", "main"):
+            self.beside = self.beside and bool(_REMARK_NAMES.search(names))
+        elif tag not in ("html", "body"):
+            if any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs):
+                self.hidden = True
+            elif names and _SIDE_NAMES.search(names):
+                if tag in ("div", "section"):
+                    self.beside = True
+                else:
+                    self.hidden = True
         self.links += tag == "a"
         if tag in ("article", "main"):
             if not self.articles:
                 self.border()
             self.articles += 1
 
+    def end_open(self, tag: str) -> None:
+        """Closes the item and the paragraph that the start of ``tag`` ends."""
+        if tag in _ITEMS:
+            for i in range(len(self.open) - 1, -1, -1):
+                name = self.open[i][0]
+                if name in _ITEMS[tag]:
+                    self.close_from(i)
+                    break
+                if name not in _INLINE and name not in ("address", "div", "p"):
+                    break
+        if tag in _BLOCKS:
+            for i in range(len(self.open) - 1, -1, -1):
+                name = self.open[i][0]
+                if name == "p":
+                    # A link goes on in the next block.
+                    links = sum(name == "a" for name, _, _ in self.open[i:])
+                    self.close_from(i)
+                    self.open += [("a", self.hidden, self.beside)] * links
+                    self.links += links
+                    break
+                if name in _SCOPES:
+                    break
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
             self.flush()
@@ -89,10 +134,12 @@ class _Lines(HTMLParser):
                 break
             if tag in _INLINE and self.open[i][0] not in _INLINE:
                 break
-        if depth is None:
-            return
-        for name, side in self.open[depth:]:
-            self.hidden -= side
+        if depth is not None:
+            self.close_from(depth)
+
+    def close_from(self, depth: int) -> None:
+        _, self.hidden, self.beside = self.open[depth]
+        for name, _, _ in self.open[depth:]:
             self.links -= name == "a"
             if name in ("article", "main"):
                 self.articles -= 1
@@ -101,7 +148,7 @@ class _Lines(HTMLParser):
         del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.hidden and not self.beside:
             self.parts.append(data)
             if self.articles or not self.links:
                 self.counted += len(data.strip())

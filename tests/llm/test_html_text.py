@@ -31,6 +31,25 @@ def test_broken_markup():
     assert main_text("plain") == "plain"
 
 
+def test_article_in_a_wrapper_named_after_its_surroundings():
+    for names in ("site has-sidebar", "content-sidebar-wrap", "page-header-fixed"):
+        page = f'<div class="{names}"><div class="sidebar">Beside it</div><article>{ARTICLE}</article></div>'
+        assert main_text(page) == WANT
+    assert main_text('<div class="site has-sidebar"><p>The story.</p><div class="sidebar">No</div></div>') == "The story."
+
+
+def test_reader_comments_marked_up_as_articles_stay_out():
+    page = ('<article><p>Short story.</article><div id="comments"><article class="comment-body">'
+            "<p>A remark that is longer than the story.</article></div>")
+    assert main_text(page) == "Short story."
+
+
+def test_unclosed_notice_ends_at_the_next_block():
+    assert main_text('<article><p class="notice">Sign up<p>First.<p>Second.</article>') == "First. Second."
+    assert main_text('<article><ul><li class="promo">Buy<li>One<li>Two</ul></article>') == "One Two"
+    assert main_text('<article><ul><li>One<ul><li class="promo">Buy</ul>still one<li>Two</ul></article>') == "One still one Two"
+
+
 def test_whole_table(spark):
     rows = [(1, "u", None, 1), (2, None, "", 1), (3, "u", "<p>" + "long " * 50_000, 1), (3, "u", "<p>x", 1)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
