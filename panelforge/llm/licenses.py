@@ -4,7 +4,8 @@ A document's words are cut into blocks a quarter as long as a licence template,
 neighbouring blocks make a window, so a template that occurs anywhere fills most of some window.
 Each band keeps the smallest hash of the window's word shingles under its own scrambling; a template
 with the same smallest hash in any band is retrieved.  Its shingles are then looked for one by one in
-the window, and it counts as present if at least 0.75 of them are there.
+the window, and it counts as present if at least 0.75 of them are there.  Short templates, which a
+window would hide among other words, are retrieved wherever one of their shingles occurs.
 """
 
 from __future__ import annotations
@@ -21,8 +22,11 @@ from panelforge.llm.license_texts import TEMPLATES
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.75
-# A template of which 0.75 is in a window has similarity of at least 0.5 with it, so that all 16
-# bands miss it with probability 0.5**16 = 1.5e-5; a complete one is missed with 0.2**16.
+# Templates of up to this many shingles are retrieved by each of them.
+SHORT = 32
+# A window is at most 1.33 times as long as a longer template.  One of which 0.75 is in a window has
+# similarity of at least 0.47 with it, so that all 16 bands miss it with probability 0.53**16 = 4e-5;
+# a complete one is missed with 0.25**16.
 BANDS = 16
 BLOCKS = 5
 # Longer texts are read in stretches of this many words, overlapping by the longest window.
@@ -36,12 +40,22 @@ class LicenseIndex:
 
     def __init__(self, templates: Mapping[str, str]) -> None:
         self.names = list(templates)
-        self.sets = [np.unique(shingles(w, SHINGLE_WORDS)) for w in
-                     word_hashes([t.encode() for t in templates.values()], letters_only=True)]
+        texts = [shingles(w, SHINGLE_WORDS) for w in
+                 word_hashes([t.encode() for t in templates.values()], letters_only=True)]
+        self.sets = [np.unique(t) for t in texts]
         self.by_block: dict[int, list[int]] = {}
-        for i, found in enumerate(self.sets):
-            if len(found):
-                self.by_block.setdefault(max(1, len(found) // (BLOCKS - 1)), []).append(i)
+        self.by_shingle: dict[int, list[tuple[int, int]]] = {}
+        for i, text in enumerate(texts):
+            # Rounded up, so that some window holds the template wherever it starts.
+            block = max(1, -(-(len(text) - 1) // (BLOCKS - 1)))
+            if len(text) > SHORT:
+                self.by_block.setdefault(block, []).append(i)
+            else:
+                for shingle in self.sets[i].tolist():
+                    self.by_shingle.setdefault(shingle, []).append((i, block))
+        self.short = np.array(sorted(self.by_shingle), np.uint64)
+        self.short_seen = np.zeros(1 << 16, bool)
+        self.short_seen[self.short >> np.uint64(48)] = True
         self.minima = [(f[:, None] * _FACTORS).min(axis=0) if len(f) else None for f in self.sets]
         # For each block length and band, which leading 16 bits any template's minimum has.
         self.seen = {block: np.zeros((BANDS, 1 << 16), bool) for block in self.by_block}
@@ -58,6 +72,9 @@ class LicenseIndex:
         longest = BLOCKS * max(self.by_block, default=1)
         for low in range(0, len(text), STRETCH):
             retrieved |= self._retrieve(text[low : low + STRETCH + longest], low)
+        maybe = np.flatnonzero(self.short_seen[text >> np.uint64(48)])
+        for at in maybe[np.isin(text[maybe], self.short)].tolist():
+            retrieved.update((i, at, block) for i, block in self.by_shingle[int(text[at])])
         out, last = [], {}
         for i, low, block in sorted(retrieved):
             window = text[low : low + BLOCKS * block]

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from panelforge.llm import decontamination, licenses
 from panelforge.llm.hashing import word_hashes
@@ -77,3 +78,13 @@ def test_search_matches_exhaustive_scoring():
     parts, scores = index.search(np.zeros(len(terms), np.int64), terms, 1)
     want = np.flatnonzero(every >= decontamination.SCORE_SHARE)
     assert len(want) and parts.tolist() == want.tolist() and np.allclose(scores, every[want])
+
+
+@pytest.mark.parametrize("n_words", [5, 6, 11, 12, 40, 45, 333])
+def test_copies_of_any_length_are_found_at_any_place(n_words):
+    template = [f"t{i}" for i in range(n_words)]
+    index = licenses.LicenseIndex({"made up": " ".join(template)})
+    for before in range(300):
+        text = " ".join([f"b{before}x{i}" for i in range(before)] + template + [f"a{before}x{i}" for i in range(90)])
+        found = index.find(next(word_hashes([text.encode()], letters_only=True)))
+        assert found == [("made up", 1.0, before, before + n_words)]
