@@ -13,7 +13,9 @@ from panelforge.llm.licenses import scan_licenses
 from panelforge.llm.mixing import mix_sources
 from panelforge.llm.near_dedup import near_duplicates
 from panelforge.llm.quality import QualityModel, score_quality, train_quality
+from panelforge.llm.ranked_search import rank_documents
 from panelforge.llm.secrets import find_secrets
+from panelforge.llm.sharding import shard_documents
 from panelforge.sources.tables import read_table
 
 
@@ -81,3 +83,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_languages(docs.where(id_checksum(5) != 0), read_pieces())
     return identify_languages(docs, model).select(
         "doc_id", (id_checksum(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place in it of every document, in 16 shards of near-equal bytes."""
+    return shard_documents(read_table(spark, data_dir, "documents")).select(
+        "doc.doc_id", "size", F.crc32(F.coalesce("doc.text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
