@@ -12,7 +12,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.model import boosting
 from panelforge.model import propensity as pm
+from panelforge.model.explain import explain
 from panelforge.operators import evaluation
 from panelforge.operators.ranking import percentile_rank
 from panelforge.plans import abt
@@ -92,20 +94,65 @@ def refit_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "n_features int, test_auc double, full_test_auc double")
 
 
-EARLY_STOPPING = dict(depth=5, rate=0.05, featureSubsetStrategy="0.9", minInstancesPerNode=50)
+# About 20 leaves, 90% of the features for each tree and at least 50 clients in a leaf.
+EARLY_STOPPING = boosting.Settings(depth=6, rate=0.05, max_leaves=20, feature_share=0.9, min_rows=50)
+
+
+def _stopped_early(table: boosting.Binned, max_rounds: int, patience: int) -> tuple[boosting.Trees, int]:
+    """The model with all its rounds, and the round of the lowest test log-loss."""
+    model = boosting.fit(table, EARLY_STOPPING, max_rounds, patience)
+    return model, model.curve.index(min(model.curve)) + 1
 
 
 def train_early_stopping(spark: SparkSession, data_dir: str, max_rounds: int = 1000,
                          patience: int = 150) -> DataFrame:
     """Validation log-loss per round until 150 rounds pass without improvement (at most 1000);
     the model truncated at the best round is saved."""
-    enc = encoded(spark, data_dir)
-    curve, best = pm.early_stopping(enc, max_rounds, patience, **EARLY_STOPPING)
-    _fit_and_save(spark, enc, "gbt-early-stopped", rounds=best, **EARLY_STOPPING)
-    rows = [(i + 1, float(v), i + 1 == best) for i, v in enumerate(curve)]
+    model, best = _stopped_early(pm.binned(encoded(spark, data_dir)), max_rounds, patience)
+    model.first(best).save(spark, output_path(spark, "early-stopped"))
+    rows = [(i, float(loss), i == best) for i, loss in enumerate(model.curve, 1)]
     return spark.createDataFrame(rows, "round int, valid_logloss double, is_best boolean")
 
 
+def early_stopping_top_features(spark: SparkSession, data_dir: str, max_rounds: int = 1000,
+                                patience: int = 150) -> DataFrame:
+    """Early stopping on all features and again on the 25 that the first model splits on most.
+
+    Both models are saved, cut at their best round, and so is the first one's split count of every feature.
+    """
+    out = output_path(spark, "early-stopped-pair")
+    table = pm.binned(encoded(spark, data_dir))
+    rows = []
+    for name in ("all", f"top_{TOP_N}"):
+        model, best = _stopped_early(table, max_rounds, patience)
+        kept = model.first(best)
+        kept.save(spark, f"{out}/{name}")
+        test_auc = pm.auc(boosting.score(kept, table.table.where(F.col("fold") == boosting.TEST)))
+        rows.append((name, len(table.names), best, float(model.curve[best - 1]), test_auc))
+        if name == "all":
+            splits = kept.split_counts()
+            counts = [(f, splits.get(f, 0)) for f in table.names]
+            spark.createDataFrame(counts, "feature string, splits long").write.parquet(f"{out}/split_counts")
+            table = table.only(top_features(kept))
+    return spark.createDataFrame(
+        rows, "model string, n_features int, best_round int, valid_logloss double, test_auc double")
+
+
+def top_features(model: boosting.Trees) -> list[str]:
+    """The 25 features with most splits, ties by name."""
+    splits = model.split_counts()
+    return sorted(splits, key=lambda f: (-splits[f], f))[:TOP_N]
+
+
+def explain_client_scores(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
+    """What every feature adds to the log-odds of each cohort client's score.  The model is saved."""
+    table = pm.binned(encoded(spark, data_dir))
+    model = boosting.fit(table, boosting.Settings(), rounds)
+    model.save(spark, output_path(spark, "explained-model"))
+    split = F.when(F.col("fold") == boosting.TEST, "test").otherwise("train")
+    return explain(model, table.table).select("client_id", split.alias("split"), "feature", "contribution", "base", "Prob1")
+
+
 def _best_rounds(model, path: str, held_out: DataFrame) -> tuple[list[float | None], int]:
     """ROC AUC on ``held_out`` for every candidate number of rounds, and the index of the first best."""
     scored = materialize(pm.prefix_scores(model, path, held_out, ROUND_CANDIDATES))
@@ -122,21 +169,26 @@ def select_boost_rounds(spark: SparkSession, data_dir: str, depth: int = 4, rate
     return spark.createDataFrame(rows, "rounds int, test_auc double, is_best boolean")
 
 
+def _tuned(table: boosting.Binned, depths, rates, rounds: int, folds: int) -> tuple[list[tuple], int]:
+    """All candidates with their mean AUC, in order, and the index of the first best."""
+    rows = pm.cross_validate(table, depths, rates, rounds, folds)
+    return rows, max(range(len(rows)), key=lambda i: (-1.0 if rows[i][2] is None else rows[i][2], -i))
+
+
 def grid_search_cv(spark: SparkSession, data_dir: str, depths=DEPTHS, rates=RATES,
                    rounds: int = 100, folds: int = 5) -> DataFrame:
     """Mean five-fold stratified ROC AUC for every depth and learning rate; the best is refit on
     all of train and saved."""
-    enc = encoded(spark, data_dir)
-    rows, best_model = pm.cross_validate(enc, depths, rates, rounds, folds)
-    rows = sorted(rows)
-    top = max(range(len(rows)), key=lambda i: (rows[i][2], -i))
-    best_model.write().save(output_path(spark, "gbt-tuned"))
-    out = [(int(d), float(r), float(m), i == top) for i, (d, r, m) in enumerate(rows)]
+    table = pm.binned(encoded(spark, data_dir), folds)
+    rows, top = _tuned(table, depths, rates, rounds, folds)
+    depth, rate, _ = rows[top]
+    boosting.fit(table, boosting.Settings(depth, rate), rounds).save(spark, output_path(spark, "tuned-model"))
+    out = [(d, r, m, i == top) for i, (d, r, m) in enumerate(rows)]
     return spark.createDataFrame(out, "max_depth int, learning_rate double, mean_auc double, is_best boolean")
 
 
 def propensity_model_report(spark: SparkSession, data_dir: str, depths=DEPTHS, rates=RATES,
-                            tuning_rounds: int = 100) -> DataFrame:
+                            tuning_rounds: int = 100, folds: int = 5) -> DataFrame:
     """The whole modelling job on the leak-free base table: prune and encode, tune depth and
     rate, choose rounds, train, rank features, refit on the top 25, and report ROC AUCs,
     the test ROC curve and train/test deciles as ``(section, key, value)`` rows.
@@ -144,47 +196,41 @@ def propensity_model_report(spark: SparkSession, data_dir: str, depths=DEPTHS, r
     Only train clients decide what is pruned, how values are scaled and, through a held-out fifth of
     them, the number of rounds; test clients are scored once, at the end."""
     out = output_path(spark, "propensity-report")
-    table = pm.split_clients(leak_free_table(spark, data_dir))
-    enc = pm.prepare(prune_and_encode(table, out, fit_on=F.col("split") == "train").drop("split"))
-    grid, _ = pm.cross_validate(enc, depths, rates, tuning_rounds)
-    depth, rate, cv_auc = max(sorted(grid), key=lambda r: r[2])
-    train = enc.table.where(F.col("split") == "train")
-    test = enc.table.where(F.col("split") == "test")
-    folds = materialize(pm.stratified_folds(train))
-    model = pm.gbt(depth=depth, rate=rate, rounds=max(ROUND_CANDIDATES)).fit(folds.where("fold > 0"))
-    model.write().save(f"{out}/rounds-model")
-    rounds = ROUND_CANDIDATES[_best_rounds(model, f"{out}/rounds-model", folds.where("fold = 0"))[1]]
-    final = pm.gbt(depth=depth, rate=rate, rounds=rounds).fit(train)
-    path = f"{out}/model"
-    final.write().save(path)
-    ranked = pm.split_counts(path, enc.names, spark).orderBy(F.col("splits").desc(), F.col("feature"))
-    top = [r["feature"] for r in ranked.limit(TOP_N).collect()]
-    narrow = pm.select_slots(enc, top)
-    refit = pm.gbt(depth=depth, rate=rate, rounds=rounds).fit(narrow.table.where(F.col("split") == "train"))
-    scored_all = pm.probability(refit, narrow.table)
-    test_scored = scored_all.where(F.col("split") == "test")
+    clients = pm.split_clients(leak_free_table(spark, data_dir))
+    table = pm.binned(pm.prepare(prune_and_encode(clients, out, fit_on=F.col("split") == "train").drop("split")), folds)
+    grid, top = _tuned(table, depths, rates, tuning_rounds, folds)
+    depth, rate, cv_auc = grid[top]
+
+    longest = boosting.fit(table, boosting.Settings(depth, rate, held_out=0), max(ROUND_CANDIDATES))
+    held = table.table.where(F.col("fold") == 0)
+    aucs = [pm.auc(boosting.score(longest.first(k), held)) or 0.0 for k in ROUND_CANDIDATES]
+    rounds = ROUND_CANDIDATES[aucs.index(max(aucs))]
+
+    final = boosting.fit(table, boosting.Settings(depth, rate), rounds)
+    final.save(spark, f"{out}/model")
+    narrow = table.only(top_features(final))
+    refit = boosting.fit(narrow, boosting.Settings(depth, rate), rounds)
+    is_test = F.col("fold") == boosting.TEST
+    scored = materialize(boosting.score(refit, narrow.table).withColumn("split", F.when(is_test, "test").otherwise("train")))
+    test_scored = scored.where(is_test)
+
     curve = materialize(evaluation.roc_curve(test_scored, "Prob1", "TGT"))
     points = curve.select(F.col("threshold").cast("string").alias("key"), "fpr", "tpr").unpivot(
         "key", ["fpr", "tpr"], "axis", "value").select(F.concat(F.lit("roc_"), "axis").alias("section"), "key", "value")
-    deciles = evaluation.decile_report(scored_all, "Prob1", "TGT", "split")
     summary = [
         ("tuning", "max_depth", float(depth)), ("tuning", "learning_rate", float(rate)),
-        ("tuning", "cv_mean_auc", float(cv_auc)), ("rounds", "selected", float(rounds)),
-        ("auc", "full_model_test", float(pm.auc(pm.probability(final, test)) or 0.0)),
-        ("auc", "top_features_test", float(pm.auc(test_scored) or 0.0)),
-        ("features", "kept", float(len(top))),
+        ("tuning", "cv_mean_auc", cv_auc), ("rounds", "selected", float(rounds)),
+        ("auc", "full_model_test", pm.auc(boosting.score(final, table.table.where(is_test)))),
+        ("auc", "top_features_test", pm.auc(test_scored)),
+        ("features", "kept", float(len(narrow.names))),
+        *[("splits", name, float(n)) for name, n in final.split_counts().items()],
     ]
     head = spark.createDataFrame(summary, "section string, key string, value double")
-    dec = deciles.select(
-        F.concat(F.lit("decile_"), F.col("split")).alias("section"),
-        F.concat(F.col("decil").cast("string"), F.lit("_rows")).alias("key"),
-        F.col("rows").cast("double").alias("value"),
-    ).unionByName(deciles.select(
-        F.concat(F.lit("decile_"), F.col("split")).alias("section"),
-        F.concat(F.col("decil").cast("string"), F.lit("_positives")).alias("key"),
-        F.col("positives").cast("double").alias("value"),
-    ))
-    return head.unionByName(dec).unionByName(points)
+    deciles = evaluation.decile_report(scored, "Prob1", "TGT", "split").unpivot(
+        ["split", "decil"], ["rows", "positives"], "what", "value").select(
+        F.concat(F.lit("decile_"), "split").alias("section"), F.concat_ws("_", "decil", "what").alias("key"),
+        F.col("value").cast("double").alias("value"))
+    return head.unionByName(deciles).unionByName(points)
 
 
 # --- the next campaign -------------------------------------------------------------------------
