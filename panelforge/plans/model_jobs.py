@@ -201,12 +201,14 @@ def propensity_model_report(spark: SparkSession, data_dir: str, depths=DEPTHS, r
     grid, top = _tuned(table, depths, rates, tuning_rounds, folds)
     depth, rate, cv_auc = grid[top]
 
-    longest = boosting.fit(table, boosting.Settings(depth, rate, held_out=0), max(ROUND_CANDIDATES))
+    # One model without a fifth of train tells how many rounds to keep of the model of all train.
+    booster = boosting.Booster(table, [boosting.Settings(depth, rate, held_out=0), boosting.Settings(depth, rate)])
+    for _ in range(max(ROUND_CANDIDATES)):
+        booster.round()
     held = table.table.where(F.col("fold") == 0)
-    aucs = [pm.auc(boosting.score(longest.first(k), held)) or 0.0 for k in ROUND_CANDIDATES]
+    aucs = [pm.auc(boosting.score(booster.model(0).first(k), held)) or 0.0 for k in ROUND_CANDIDATES]
     rounds = ROUND_CANDIDATES[aucs.index(max(aucs))]
-
-    final = boosting.fit(table, boosting.Settings(depth, rate), rounds)
+    final = booster.model(1).first(rounds)
     final.save(spark, f"{out}/model")
     narrow = table.only(top_features(final))
     refit = boosting.fit(narrow, boosting.Settings(depth, rate), rounds)
