@@ -4,8 +4,9 @@ Test items are the indexed side, training passages the queries.  A passage of 12
 every 64 words, so that every run of up to 64 words lies whole in some passage; longer items are
 indexed in parts of that length.  Postings are kept in blocks of neighbouring parts with each block's
 highest score.  As in block-max WAND, those maxima are summed over a passage's terms first, and only
-blocks where the sum can reach the threshold are scored.  The threshold is a share of the score that a
-part has with itself, and all parts that reach it are retrieved.  An item found this way counts as leaked if most word
+blocks where the sum can reach the threshold are scored.  Each part has its own threshold: the least
+score that it keeps when as many of its shingles are gone as a leak may lack, even if its rarest words
+went with them.  All parts that reach it are retrieved.  An item found this way counts as leaked if most word
 shingles of its question, and of its answer if it has one, are in the document.
 """
 
@@ -24,11 +25,10 @@ PART_WORDS = 64
 PASSAGE_WORDS = 2 * PART_WORDS
 SHINGLE_WORDS = 5
 OVERLAP = 0.75
-# A part of which 0.75 is in a passage keeps well over half of its own score.
-SCORE_SHARE = 0.5
 PARTS_PER_BLOCK = 8
 PASSAGES_AT_ONCE = 256
 K1, B = 1.2, 0.75
+ROUNDING = 1e-9
 # Test items are indexed and shipped to the tasks in sets of at most about this size.
 ITEMS_PER_INDEX = 20_000
 
@@ -42,23 +42,30 @@ class ItemIndex:
         questions = list(word_hashes([t[0] for t in texts], letters_only=True))
         answers = list(word_hashes([t[1] for t in texts], letters_only=True))
         self.checks = [[_needed(w) for w in both if len(w)] for both in zip(questions, answers)]
-        parts, self.item_of = [], []
+        # Shingles that begin in each part; where an item's last words begin none, its other parts decide.
+        parts, self.item_of, starting = [], [], []
         for i, both in enumerate(zip(questions, answers)):
             words = np.concatenate(both)
             for at in range(0, len(words), PART_WORDS):
                 parts.append(np.unique(words[at : at + PART_WORDS], return_counts=True))
+                starting.append(max(0, min(PART_WORDS, len(words) - at - SHINGLE_WORDS + 1)) if at else
+                                max(1, min(PART_WORDS, len(words) - SHINGLE_WORDS + 1)))
                 self.item_of.append(i)
         lengths = np.array([n.sum() for _, n in parts])
         terms, spread = np.unique(np.concatenate([t for t, _ in parts]) if parts else np.zeros(0, np.uint64),
                                   return_counts=True)
         rarity = np.log(1 + (len(parts) - spread + 0.5) / (spread + 0.5))
-        of, part_of, shares = [], [], []
+        of, part_of, shares, self.need = [], [], [], np.ones(len(parts))
         for part, (words, n) in enumerate(parts):
             at = np.searchsorted(terms, words)
             scores = rarity[at] * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[part] / lengths.mean()))
             of.append(at)
             part_of.append(np.full(len(at), part))
             shares.append(scores / scores.sum())
+            # Each missing word takes a shingle of its own with it, so no more words than shingles can be gone.
+            gone = int((1 - OVERLAP) * starting[part])
+            if starting[part]:
+                self.need[part] = 1 - np.sort(shares[-1])[::-1][:gone].sum() - ROUNDING
         self.terms, self.n_parts = terms, len(parts)
         if not parts:
             return
@@ -69,12 +76,13 @@ class ItemIndex:
         first = np.flatnonzero(np.diff(of, prepend=-1) | np.diff(block, prepend=-1))
         self.block, self.block_most = block[first], np.maximum.reduceat(self.share, first)
         self.postings_of_block = np.append(first, len(of))
+        self.least_need = np.minimum.reduceat(self.need, np.arange(0, len(parts), PARTS_PER_BLOCK))
         self.blocks_of_term = np.searchsorted(of[first], np.arange(len(terms) + 1))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[terms >> np.uint64(44)] = True
 
     def search(self, passages: np.ndarray, terms: np.ndarray, n_passages: int) -> tuple[np.ndarray, np.ndarray]:
-        """Parts that reach SCORE_SHARE in any passage, and their scores.
+        """Parts that reach their threshold in any passage, and their scores.
 
         ``passages`` and ``terms`` list each passage's distinct terms.
         """
@@ -82,14 +90,14 @@ class ItemIndex:
         n_blocks = self.n_parts // PARTS_PER_BLOCK + 1
         place = passages[owner] * n_blocks + self.block[at]
         bound = np.bincount(place, weights=self.block_most[at], minlength=n_passages * n_blocks)
-        able = bound[place] >= SCORE_SHARE
+        able = bound[place] >= self.least_need[self.block[at]]
         if not able.any():
             return np.zeros(0, np.int64), np.zeros(0)
         postings, block_owner = _runs(self.postings_of_block, at[able])
         place = passages[owner[able][block_owner]] * self.n_parts + self.part[postings]
         kinds, which = np.unique(place, return_inverse=True)
         scores = np.bincount(which, weights=self.share[postings])
-        reached = scores >= SCORE_SHARE
+        reached = scores >= self.need[kinds % self.n_parts]
         return kinds[reached] % self.n_parts, scores[reached]
 
     def leaks(self, words: np.ndarray) -> list[tuple[object, float, float]]:

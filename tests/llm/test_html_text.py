@@ -1,5 +1,7 @@
 """Main text of pages that the test makes up."""
 
+import time
+
 from panelforge.llm.html_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
@@ -50,6 +52,45 @@ def test_unclosed_notice_ends_at_the_next_block():
     assert main_text('<article><ul><li>One<ul><li class="promo">Buy</ul>still one<li>Two</ul></article>') == "One still one Two"
 
 
+STORY = "A paragraph of the story that is long enough to be told from a label or from a copyright line."
+
+
+def test_pages_that_leave_out_or_wrap_what_html_allows():
+    assert main_text(f"<html><head><title>T</title><meta charset=utf-8><body><p>{STORY}") == STORY
+    assert main_text(f"<head><title>T</title><p>{STORY}") == STORY
+    assert main_text("<head><title>T</title>plain") == "plain"
+    assert main_text(f'<form id="page"><nav>Menu</nav><article><p>{STORY}</article><input></form>') == STORY
+    assert main_text(f'<table><td class="side">Links<td class="main-side"><article><p>{STORY}</article></table>') == STORY
+    assert main_text(f"<article><p>{STORY}</p><form><p>Your mail</form></article>") == STORY
+
+
+def test_titles_in_headers():
+    for title in ('<header class="entry-header"><h1>Title</h1></header>', '<div class="post-header"><h1>Title</h1></div>',
+                  '<h1 class="page-header">Title</h1>'):
+        assert main_text(f"<header>Site</header><article>{title}<p>{STORY}</article>") == f"Title {STORY}"
+        assert main_text(f"<header>Site</header><div>{title}<p>{STORY}</div>") == f"Title {STORY}"
+    assert main_text(f"<div><h1>Title</h1><article><p>{STORY}</article></div>") == f"Title {STORY}"
+    assert main_text(f"<div><h1>Site</h1><article><h1>Title</h1><p>{STORY}</article></div>") == f"Title {STORY}"
+
+
+def test_names_that_only_look_like_side_names():
+    assert main_text('<article><pre>x = 1 <span class="hljs-comment"># one</span></pre></article>') == "x = 1 # one"
+    assert main_text('<article><p class="share-price">It rose.<p class="share">Share this</article>') == "It rose."
+
+
+def test_links_inside_the_text():
+    links = "".join(f"<li><a href=/{i}>Source</a>" for i in range(4))
+    page = f"<body><nav>Menu</nav><div><p>{STORY}</p><ul>{links}</ul><p>{STORY}</p><ul>{links}</ul></div><p>(c) all</body>"
+    assert main_text(page) == f"{STORY} {'Source ' * 4}{STORY}"
+
+
+def test_unclosed_elements_take_linear_time():
+    for part in ("<div>", "<p>a<div>", "<b>", "</section><div>", "<li><div>", "<table><td>"):
+        began = time.process_time()
+        main_text(f"{part * 50_000}<p>{STORY}")
+        assert time.process_time() - began < 5, part
+
+
 def test_whole_table(spark):
     rows = [(1, "u", None, 1), (2, None, "", 1), (3, "u", "<p>" + "long " * 50_000, 1), (3, "u", "<p>x", 1)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")

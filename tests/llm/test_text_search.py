@@ -68,15 +68,28 @@ def test_leaks_match_brute_force(spark):
     assert decontamination.drop_contaminated(frame, tests, answer_col="answer").count() == len(docs) - len({d for d, _ in want})
 
 
+def test_leaks_with_their_rarest_words_changed_are_found(spark):
+    rng = random.Random(3)
+    items, docs = [], []
+    for i, n in enumerate([16, 16, 30, 64, 100, 200] * 20):
+        # Rare words at the end, common ones before; the document has as many others as a leak may.
+        own, lost = [*filler(rng, n - n // 6).split(), *[f"rare{i}x{k}" for k in range(n // 6)]], min(n // 6, (n - 4) // 4)
+        items.append((i, " ".join(own)))
+        docs.append((i, f"{filler(rng, 50)} {' '.join(own[: n - lost])} {filler(rng, 150)}"))
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(len(items))}
+
+
 def test_search_matches_exhaustive_scoring():
     rng = random.Random(4)
     index = decontamination.ItemIndex([(i, q, a) for i, q, a in made_up_items(rng)])
-    terms = np.unique(np.array([rng.randrange(len(index.terms)) for _ in range(150)]))
+    terms = np.unique(np.array([rng.randrange(len(index.terms)) for _ in range(700)]))
     term_of = np.repeat(np.arange(len(index.terms)), np.diff(index.postings_of_block[index.blocks_of_term]))
     hit = np.isin(term_of, terms)
     every = np.bincount(index.part[hit], weights=index.share[hit], minlength=index.n_parts)
     parts, scores = index.search(np.zeros(len(terms), np.int64), terms, 1)
-    want = np.flatnonzero(every >= decontamination.SCORE_SHARE)
+    want = np.flatnonzero(every >= index.need)
     assert len(want) and parts.tolist() == want.tolist() and np.allclose(scores, every[want])
 
 
