@@ -166,15 +166,18 @@ def cohort_funnel(panel: DataFrame, spec: PanelSpec = BANK_PANEL,
     s5 = s4 & (F.col(pkg) == 1)
     s6 = s5 & (F.col("TGT") == 1)
 
+    def total(count):
+        return F.coalesce(F.sum(count), F.lit(0)).cast("long")
+
     def rows(cond):
-        return F.sum(F.when(cond, F.col("n_months")).otherwise(0)).cast("long")
+        return total(F.when(cond, F.col("n_months")).otherwise(0))
 
     def ents(cond):
         return F.count(F.when(cond, 1)).cast("long")
 
     totals = facts.agg(
-        F.sum("raw_rows").cast("long").alias("r1"), F.count(F.lit(1)).alias("c1"),
-        F.sum("n_records").cast("long").alias("r2"), F.count(F.lit(1)).alias("c2"),
+        total("raw_rows").alias("r1"), F.count(F.lit(1)).alias("c1"),
+        total("n_records").alias("r2"), F.count(F.lit(1)).alias("c2"),
         rows(complete).alias("r3"), ents(complete).alias("c3"),
         rows(s4).alias("r4"), ents(s4).alias("c4"),
         rows(s5).alias("r5"), ents(s5).alias("c5"),

@@ -44,3 +44,10 @@ def deflate(
     return joined.select(
         *df.columns, *[(F.col(c) / cer).alias(f"{c}{suffix}") for c in cols]
     )
+
+
+def join_by_value(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``left`` with the other columns of ``right``, joined on ``keys``; a null key equals a null key."""
+    renamed = right.withColumnsRenamed({k: f"_same_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_same_{k}")) for k in keys]
+    return left.join(renamed, same, how).drop(*[f"_same_{k}" for k in keys])

@@ -19,6 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.operators.lookup import join_by_value
 from panelforge.session import materialize
 
 ROWS_PER_BUCKET = 2_000_000
@@ -69,7 +70,7 @@ def running_sums(
         *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
         *[F.sum(f"_bt_{c}").over(whole).alias(f"tot_{c}") for c in sums],
     )
-    joined = local.join(offsets, on=part, how="inner")
+    joined = join_by_value(local, offsets, part)
     return joined.select(
         *df.columns,
         *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums],

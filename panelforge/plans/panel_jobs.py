@@ -130,7 +130,7 @@ COHORT_FUNNEL_SQL = sql_with(DEDUPED_SQL, """per_client AS (
 )""", body="""
 SELECT CAST(1 AS INTEGER) AS stage_no, 'loaded' AS stage, CAST(count(*) AS BIGINT) AS "rows",
        CAST(count(DISTINCT client_id) AS BIGINT) AS clients FROM customer_months
-UNION ALL SELECT 2, 'deduplicated', CAST(sum(n) AS BIGINT), count(*) FROM per_client
+UNION ALL SELECT 2, 'deduplicated', CAST(coalesce(sum(n), 0) AS BIGINT), count(*) FROM per_client
 UNION ALL SELECT 3, 'complete_history', CAST(coalesce(sum(n9), 0) AS BIGINT), count(*) FROM per_client WHERE n9 = 9
 UNION ALL SELECT 4, 'no_cobranding', CAST(coalesce(sum(n9), 0) AS BIGINT), count(*) FROM per_client WHERE n9 = 9 AND cob
 UNION ALL SELECT 5, 'no_package', CAST(coalesce(sum(n9), 0) AS BIGINT), count(*) FROM per_client WHERE n9 = 9 AND cob AND pkg

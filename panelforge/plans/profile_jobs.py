@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelforge.functions.scalar import last_digit
+from panelforge.operators.lookup import join_by_value
 from panelforge.operators.quantiles import exact_quantiles
 from panelforge.operators.stats import SEVEN_STATS, entity_stats, first_non_null, long_stats, stat_expr
 from panelforge.plans.common import DEDUPED_SQL, records, sql_with
@@ -125,9 +126,10 @@ def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     long = df.select(*[_distinct_key(df, c).alias(c) for c in cols]).unpivot(
         [], cols, "column", "value")
     counts = long.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values"))
-    order = F.array(*[F.lit(c) for c in cols])
-    return counts.select("column", F.col("distinct_values").cast("long")).orderBy(
-        F.array_position(order, F.col("column")))
+    # Columns of an empty table have no rows here, and no values.
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "place int, column string")
+    return names.join(counts, "column", "left").orderBy("place").select(
+        "column", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"))
 
 
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
@@ -159,7 +161,7 @@ def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def whole(c):
         x = F.col(c)
-        ok = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))) & (x == F.floor(x))
+        ok = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))) & (x % 1 == 0)
         return F.coalesce(F.bool_and(F.when(x.isNotNull(), ok)), F.lit(True))
 
     wide = panel.agg(*[whole(c).alias(c) for c in cols])
@@ -272,8 +274,9 @@ def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("value").alias("max"),
     )
     quarts = exact_quantiles(long, ["column"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    return moments.join(quarts, "column").select(
-        "column", "count", "mean", "std", "min", "p25", "p50", "p75", "max"
+    names = spark.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(moments, "column", "left").join(quarts, "column", "left").select(
+        "column", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max"
     )
 
 
@@ -355,7 +358,7 @@ def month_target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         *[stat_expr(F.col("v"), s).alias(s) for s in ("sum", "amax", "amin", "mean", "count_nonzero", "nunique")]
     )
     med = exact_quantiles(long, keys, "v", [0.5], ["median"])
-    return stats.join(med, keys).select(
+    return join_by_value(stats, med, keys).select(
         *keys, "sum", "amax", "amin", "mean", "median", "count_nonzero", "nunique"
     )
 

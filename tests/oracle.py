@@ -17,7 +17,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}{"/*.parquet" if os.path.isdir(path) else ""}')")
     return con.execute(sql).df()
 
 

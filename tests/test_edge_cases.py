@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelforge.model.propensity import stopped
+from panelforge.model.boosting import rounds_since_best
 from panelforge.operators.quantiles import exact_quantiles
 from panelforge.operators.selection import correlation_pairs
 from panelforge.plans.panel_jobs import canonical_region
@@ -49,8 +49,8 @@ def test_one_carriage_return_is_dropped(spark):
 
 def test_boosting_stops_at_the_first_gap():
     curve = [3.0, 2.0, *[2.5] * 150, 1.0]
-    assert stopped(curve, 150) == (2, 152)
-    assert stopped(curve, 151) == (153, None)
+    waits = [rounds_since_best(curve[:n]) for n in range(len(curve) + 1)]
+    assert waits.index(150) == 152 and max(waits) == 150 and waits[-1] == 0
 
 
 @pytest.mark.parametrize("rows_per_bucket", [2, 1000])

@@ -18,6 +18,7 @@ JOB_MODULES = [
     "panelforge.plans.export_jobs",
     "panelforge.plans.abt_jobs",
     "panelforge.plans.review_jobs",
+    "panelforge.plans.client_jobs",
 ]
 
 
