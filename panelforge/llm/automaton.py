@@ -147,14 +147,19 @@ class Automaton:
 
     def longest(self, data: bytes) -> int:
         """Length of the longest accepted beginning of ``data``, or -1."""
+        return self.read(data)[0]
+
+    def read(self, data: bytes) -> tuple[int, int]:
+        """Length of the longest accepted beginning of ``data``, or -1, and how many bytes could still have
+        led to a longer one."""
         best, state = -1, 0
         for i, c in enumerate(data.translate(self.classes), 1):
             state = self.step[state + c]
             if state == self.dead:
-                break
+                return best, i - 1
             if state >= self.accepting:
                 best = i
-        return best
+        return best, len(data)
 
 
 def compile_rules(patterns: Sequence[tuple[str, bool]], anywhere: bool = False,

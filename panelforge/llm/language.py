@@ -1,7 +1,7 @@
 """Language identification by unigram pieces, summed over all segmentations.
 
-The pieces are the short byte strings of a fixed public vocabulary, which holds every single byte,
-so every word can be cut.  Each language has its own piece probabilities.  A word's probability in
+The pieces are the byte strings of a fixed public vocabulary, which holds every single byte, so every
+word can be cut.  Each language has its own piece probabilities.  A word's probability in
 a language is the sum over all ways to cut it into pieces, found by a forward pass; training
 re-estimates the probabilities from expected piece counts.  Distinct words are scored once per task
 and remembered within a bound.
@@ -11,55 +11,83 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.storage import stored
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-LONGEST_PIECE = 6
-# Longer words are scored in units of this many bytes, which keeps the sums within range.
+# Sums are brought back to 1 after so many bytes.  Training cuts words of more bytes.
 UNIT_BYTES = 32
+# Letters without a break beyond this many bytes are scored in units of this length.
+LONGEST_WORD = 256
 # Probabilities are fitted on about this many documents of each language, drawn by a hash.
 DOCS_PER_LANGUAGE = 300
 ROUNDS = 3
 REMEMBERED_WORDS = 200_000
 GROUP_CHARS = 1 << 20
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# A word is a run of letters with their accents and vowel signs.
+_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def read_pieces(folder: str | None = None) -> np.ndarray:
-    """Sorted keys of the vocabulary's pieces: letters only, lower case, without word marks."""
+def _piece_key(piece: bytes) -> int:
+    """64-bit hash of a piece."""
+    key = 0
+    for byte in piece:
+        key = (key * int(_STEP) + byte + 1) % (1 << 64)
+    return key
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """Sorted keys of all pieces, and the number of bytes of the longest."""
+
+    keys: np.ndarray
+    longest: int
+
+    @classmethod
+    def of(cls, texts: set[bytes]) -> Pieces:
+        keys = np.array(sorted({_piece_key(t) for t in texts}), np.uint64)
+        if len(keys) < len(texts):
+            raise ValueError("two pieces of the vocabulary share a key")
+        return cls(keys, max(map(len, texts)))
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+
+def read_pieces(folder: str | None = None) -> Pieces:
+    """The vocabulary's pieces of letters only, lower case, without word marks."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     pieces = {bytes([i]) for i in range(1, 256)}
     with open(path, "rb") as lines:
         for line in lines:
             piece = base64.b64decode(line.split()[0]).strip()
             text = piece.decode("utf-8", "ignore")
-            if text.encode() == piece and text.isalpha() and text == text.lower() and len(piece) <= LONGEST_PIECE:
+            if text.encode() == piece and regex.fullmatch(r"[\p{L}\p{M}]+", text) and text == text.lower():
                 pieces.add(piece)
-    return np.array(sorted(int.from_bytes(p, "big") for p in pieces), np.uint64)
+    return Pieces.of(pieces)
 
 
-def _ids(pieces: np.ndarray, words: np.ndarray) -> list[list[np.ndarray]]:
+def _ids(pieces: Pieces, words: np.ndarray) -> list[list[np.ndarray]]:
     """``ids[i][k]``: the piece from byte i of each word with k + 1 bytes, or -1."""
     n, width = words.shape
     out = []
     for i in range(width):
         key, row = np.zeros(n, np.uint64), []
-        for k in range(min(LONGEST_PIECE, width - i)):
-            code = words[:, i + k].astype(np.uint64)
-            key = (key << np.uint64(8)) | code
-            at = np.minimum(np.searchsorted(pieces, key), len(pieces) - 1)
-            row.append(np.where((pieces[at] == key) & (code > 0), at, -1))
+        for k in range(min(pieces.longest, width - i)):
+            key = key * _STEP + words[:, i + k] + np.uint64(1)
+            at = np.minimum(np.searchsorted(pieces.keys, key), len(pieces) - 1)
+            row.append(np.where(pieces.keys[at] == key, at, -1))
         out.append(row)
     return out
 
@@ -72,27 +100,35 @@ def _by_length(units: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, np.frombuffer(b"".join([units[i] for i in at]), np.uint8).reshape(len(at), length)
 
 
-def _forward(probs: np.ndarray, ids: list[list[np.ndarray]], n: int) -> list[np.ndarray]:
-    """Probability of the first i bytes of each word, for i from 0, one column per language.
+def _forward(probs: np.ndarray, ids: list[list[np.ndarray]], n: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Probability of the first i bytes of each word, for i from 0, one column per language, and the logarithm
+    of what the last sums were divided by on the way.
 
     ``probs`` ends with a row of zeros, which -1 selects.
     """
     sums = [np.ones((n, probs.shape[1]))] + [np.zeros((n, probs.shape[1])) for _ in ids]
+    logs = np.zeros((n, probs.shape[1]))
     for i, row in enumerate(ids):
+        if i and i % UNIT_BYTES == 0:
+            # All that follows grows from these sums alone, so one factor fits them all.
+            factor = sums[i].copy()
+            logs += np.log(factor)
+            for later in sums[i : i + len(ids[0]) + 1]:
+                later /= factor
         for k, piece in enumerate(row):
             hit = np.flatnonzero(piece >= 0)
             if len(hit) == n:
                 sums[i + k + 1] += sums[i] * probs[piece]
             elif len(hit):
                 sums[i + k + 1][hit] += sums[i][hit] * probs[piece[hit]]
-    return sums
+    return sums, logs
 
 
 @dataclass
 class LanguageModel:
-    """Piece keys, languages, and piece probabilities with one column per language."""
+    """Pieces, languages, and piece probabilities with one column per language."""
 
-    pieces: np.ndarray
+    pieces: Pieces
     languages: list[str]
     probs: np.ndarray
 
@@ -101,12 +137,13 @@ class LanguageModel:
         units, owner = [], []
         for i, word in enumerate(words):
             raw = word.encode("utf-8", "replace")
-            for at in range(0, len(raw), UNIT_BYTES):
-                units.append(raw[at : at + UNIT_BYTES])
+            for at in range(0, len(raw), LONGEST_WORD):
+                units.append(raw[at : at + LONGEST_WORD])
                 owner.append(i)
         logs = np.zeros((len(units), len(self.languages)))
         for at, matrix in _by_length(units):
-            logs[at] = np.log(_forward(self.probs, _ids(self.pieces, matrix), len(at))[-1])
+            sums, divided = _forward(self.probs, _ids(self.pieces, matrix), len(at))
+            logs[at] = np.log(sums[-1]) + divided
         out = np.zeros((len(words), len(self.languages)))
         np.add.at(out, owner, logs)
         return out
@@ -123,7 +160,7 @@ def expected_counts(model: LanguageModel, words: list[str], counts: np.ndarray)
     owner = np.array(owner)
     for at, matrix in _by_length(units):
         ids, n = _ids(model.pieces, matrix), len(at)
-        front = _forward(model.probs, ids, n)
+        front, _ = _forward(model.probs, ids, n)
         back = [np.zeros_like(front[0]) for _ in front]
         back[-1] += counts[owner[at]] / front[-1]
         for i in range(len(ids) - 1, -1, -1):
@@ -146,7 +183,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["lang", "word", "n"])
 
 
-def train_languages(docs: DataFrame, pieces: np.ndarray, text_col: str = "text", lang_col: str = "lang",
+def train_languages(docs: DataFrame, pieces: Pieces, text_col: str = "text", lang_col: str = "lang",
                     id_col: str = "doc_id", docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Piece probabilities of every language in ``lang_col``.
 

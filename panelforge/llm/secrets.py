@@ -39,8 +39,10 @@ BASE_RULES = (
     Rule("hex", "[0-9a-f]+", "[0-9a-f]{16}", 16),
 )
 # Credentials with a fixed public form: key files, code-host tokens, chat tokens, signed web tokens.
+# A key reaches to its end line; without one, the opening line is marked.
+_KEY_BODY = "[A-Za-z0-9+/=: \t\r\n]*-----END ([A-Z]+ )*PRIVATE KEY-----"
 MORE_RULES = (
-    Rule("private_key", "-----BEGIN ([A-Z]+ )*PRIVATE KEY-----", "-----BEGIN ", 1),
+    Rule("private_key", f"-----BEGIN ([A-Z]+ )*PRIVATE KEY-----({_KEY_BODY})?", "-----BEGIN ", 1),
     Rule("code_host", "gh[pousr]_[A-Za-z0-9]+", "gh[pousr]_[A-Za-z0-9]", 40),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]+", "xox[abprs]-[A-Za-z0-9]", 15),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", "eyJ[A-Za-z0-9]", 20),
@@ -62,15 +64,18 @@ class Scanner:
     def spans(self, data: bytes) -> list[tuple[int, int, int]]:
         """``(start, end, rule)`` in bytes, in order of start, then rule."""
         used, found = [0] * len(self.rules), []
+        # Up to where a rule is known to lead nowhere: a beginning inside a failed match fails as well.
+        barren = [0] * len(self.rules)
         for at, rules in self.every.hits(data):
             for rule in rules:
-                if at <= used[rule]:
+                if at <= max(used[rule], barren[rule]):
                     continue
                 start = self._start(data, at, rule, used[rule])
                 if start is None:
                     continue
-                length = self._length(data, start, at, rule)
+                length, read = self._length(data, start, at, rule)
                 if length < 0:
+                    barren[rule] = start + read
                     continue
                 end = start + length
                 used[rule] = end
@@ -88,12 +93,12 @@ class Scanner:
                 return end - length if length > 0 else None
             back *= 2
 
-    def _length(self, data: bytes, start: int, reached: int, rule: int) -> int:
+    def _length(self, data: bytes, start: int, reached: int, rule: int) -> tuple[int, int]:
         ahead = max(LOOK_BACK, 2 * (reached - start))
         while True:
-            length = self.forwards[rule].longest(data[start : start + ahead])
-            if length < ahead or start + ahead >= len(data):
-                return length
+            length, read = self.forwards[rule].read(data[start : start + ahead])
+            if read < ahead or start + ahead >= len(data):
+                return length, read
             ahead *= 2
 
 

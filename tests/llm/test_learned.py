@@ -49,10 +49,10 @@ def all_cuts(word):
 
 def test_word_scores_sum_all_segmentations():
     texts = [b"a", b"b", b"c", b"ab", b"bc", b"abc", b"\xc3", b"\xa9", b"\xc3\xa9"]
-    pieces = np.array(sorted(int.from_bytes(t, "big") for t in texts), np.uint64)
+    pieces = language.Pieces.of(set(texts))
     probs = np.random.default_rng(2).uniform(size=(len(texts), 2))
     model = language.LanguageModel(pieces, ["x", "y"], np.concatenate([probs, np.zeros((1, 2))]))
-    place = {t: int(np.searchsorted(pieces, np.uint64(int.from_bytes(t, "big")))) for t in texts}
+    place = {t: int(np.searchsorted(pieces.keys, np.uint64(language._piece_key(t)))) for t in texts}
     words = ["a", "abc", "cabbc", "aéb", "abc" * 3]
     for word, score in zip(words, model.word_scores(words)):
         cuts = [c for c in all_cuts(word.encode()) if all(p in place for p in c)]
@@ -66,6 +66,21 @@ def test_word_scores_sum_all_segmentations():
     assert np.allclose(uses[place[b"ab"]], counts[0] * want)
 
 
+def test_long_words_and_pieces_are_scored_whole():
+    piece = "straße".encode() * 5
+    pieces = language.Pieces.of({bytes([i]) for i in range(1, 256)} | {piece})
+    probs = np.full((len(pieces) + 1, 2), 1e-6)
+    probs[np.searchsorted(pieces.keys, np.uint64(language._piece_key(piece))), 0] = 0.5
+    probs[-1] = 0
+    model = language.LanguageModel(pieces, ["x", "y"], probs)
+    word = "a" + "straße" * 30
+    assert np.allclose(model.word_scores([word]), [[np.log(1e-6) + 6 * np.log(0.5), 7 * np.log(1e-6)]])
+
+
+def test_letters_carry_their_signs():
+    assert language._LETTERS.findall("हिन्दी ½²① x1é_ e\u0301a") == ["हिन्दी", "x", "é", "e\u0301a"]
+
+
 def test_held_out_languages(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "lang")
     held = jobs.document_languages(spark, sf_mid).join(docs, "doc_id").where("held_out and lang is not null").collect()
@@ -73,7 +88,7 @@ def test_held_out_languages(spark, sf_mid):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    docs = spark.createDataFrame([(1, None, "en"), (2, "12 !?", "en"), (3, "the " * 9, "en"), (4, "é" * 90_000, None)],
+    docs = spark.createDataFrame([(1, None, "en"), (2, "12 ½²① !?", "en"), (3, "the " * 9, "en"), (4, "é" * 90_000, None)],
                                  "doc_id long, text string, lang string")
     model = language.train_languages(docs, language.read_pieces())
     got = [tuple(r) for r in language.identify_languages(docs, model).orderBy("doc_id").collect()]

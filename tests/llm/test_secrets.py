@@ -55,6 +55,16 @@ def test_further_kinds():
         ("private_key", 0, 31), ("code_host", 32, 76), ("web_token", 77, 102)]
 
 
+def test_long_tokens_and_whole_keys():
+    scan = lambda text: [(secrets.RULES[r].kind, a, b) for a, b, r in secrets.Scanner().spans(text) if r > 2]
+    token = b"eyJ" + b"hG" * 200 + b".eyJ" + b"Zz" * 900 + b"." + b"_Q" * 50
+    assert scan(b"x " + token + b" y") == [("web_token", 2, 2 + len(token))]
+    key = b"-----BEGIN PRIVATE KEY-----\n" + b"MIIEvQ+/xyz\n" * 40 + b"-----END PRIVATE KEY-----"
+    assert scan(key + b"\n" + key) == [("private_key", 0, len(key)), ("private_key", len(key) + 1, 2 * len(key) + 1)]
+    assert scan(b"-----BEGIN PRIVATE KEY-----\nMIIEvQ, cut off") == [("private_key", 0, 27)]
+    assert scan(b"eyJunk" * 3 + b" " + token) == [("web_token", 19, 19 + len(token))]
+
+
 def test_automaton_is_minimal_and_finds_longest():
     ab = compile_rules([("(a|b)+c{2}", False), ("bcc", True)])
     assert ab.longest(b"abccx") == 4 and ab.longest(b"BCC") == 3 and ab.longest(b"cc") == -1
@@ -64,4 +74,5 @@ def test_automaton_is_minimal_and_finds_longest():
 def test_scan_time_is_linear():
     scanner, began = secrets.Scanner(), time.time()
     scanner.spans(b"token = a " * 30_000 + b"f" * 300_000 + b"AKIA" * 50_000)
+    scanner.spans(b"eyJab" * 50_000 + b" " + b"-----BEGIN PRIVATE KEY-----" * 10_000)
     assert time.time() - began < 20
