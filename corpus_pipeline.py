@@ -42,8 +42,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the weighted mix takes, with ``copies``, how often each is to be used.
 
-    A document without words adds nothing to a mix and is left out.
+    A document without words adds nothing to a mix and is left out.  A column ``copies`` that the documents
+    already have is replaced.
     """
+    docs = docs.drop("copies")
     taken = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies"))
     return docs.join(taken, "doc_id").select(*docs.columns, "copies")
 

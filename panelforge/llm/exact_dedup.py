@@ -34,6 +34,7 @@ def _weights(base: int) -> np.ndarray:
     return np.array(out[::-1], np.float64)
 
 
+_CASES = ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _WEIGHTS = np.stack([_weights(b) for b in BASES], axis=1)
 _CHUNK_SHIFTS = [pow(b, CHUNK, PRIME) for b in BASES]
 
@@ -82,45 +83,69 @@ def _differing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0]).filter(pa.array(differs, pa.bool_()))
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(id, sha256, text)``: rows that repeat an id are told apart by the hash of their lower-cased text."""
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.sha2(F.translate(text, *_CASES), 256).alias("sha256"),
+                       text.alias("text"))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents whose texts are equal up to the case of A-Z.
 
     Returns one row per row of ``docs``: the id, ``keep_id`` (largest id of its group),
     ``group_size``, ``kept`` and ``text_sha256`` (of the lower-cased text in UTF-8).  A missing
-    text counts as empty, so missing and empty texts form one group.  Ids must be unique whole
-    numbers.  An empty table gives an empty result; other columns are not read.
+    text counts as empty, so missing and empty texts form one group.  Of a row that is stored several
+    times one is kept; rows with the same id but other texts are documents of their own.  An empty table
+    gives an empty result; other columns are not read.
     """
     own = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    prints = stored(own.mapInArrow(_fingerprints, "id long, length long, print long, sha256 string"),
-                    "fingerprints")
-    same = ["print", "length"]
-    groups = prints.groupBy(*same).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    prints = stored(own.mapInArrow(_fingerprints, "id long, length long, print long, sha256 string")
+                    .withColumn("row", F.monotonically_increasing_id()), "fingerprints")
+    same, keeper = ["print", "length"], F.max(F.struct("id", "row", "sha256")).alias("keep")
+    groups = prints.groupBy(*same).agg(keeper, F.count("*").alias("group_size"))
     grouped = stored(prints.join(groups, same), "groups")
 
     # Only members of groups of two or more need their texts.
-    members = grouped.where("group_size > 1 and id != keep_id").select("id", "keep_id")
-    kept_text = own.select(F.col("id").alias("keep_id"), F.col("text").alias("kept_text"))
-    differing = stored(members.join(own, "id").join(kept_text, "keep_id")
-                       .select("id", "text", "kept_text").mapInArrow(_differing, "id long"), "differing")
+    members = grouped.where("group_size > 1 and row != keep.row").select("id", "sha256", "keep")
+    texts = _texts(docs, id_col, text_col)
+    kept_texts = texts.select(F.col("id").alias("keep_id"), F.col("sha256").alias("keep_sha256"), F.col("text").alias("kept_text"))
+    differing = stored(
+        members.select("id", "sha256", F.col("keep.id").alias("keep_id"), F.col("keep.sha256").alias("keep_sha256")).distinct()
+        .join(texts, ["id", "sha256"]).join(kept_texts, ["keep_id", "keep_sha256"])
+        .select("id", "text", "kept_text").mapInArrow(_differing, "id long"), "differing")
     if not differing.isEmpty():
-        grouped = _regrouped(own, grouped, differing)
-    return grouped.select(F.col("id").alias(id_col), "keep_id", "group_size",
-                          (F.col("id") == F.col("keep_id")).alias("kept"), F.col("sha256").alias("text_sha256"))
+        grouped = _regrouped(texts, grouped, differing)
+    return grouped.select(F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
+                          (F.col("row") == F.col("keep.row")).alias("kept"), F.col("sha256").alias("text_sha256"))
 
 
-def _regrouped(own: DataFrame, grouped: DataFrame, differing: DataFrame) -> DataFrame:
+def _regrouped(texts: DataFrame, grouped: DataFrame, differing: DataFrame) -> DataFrame:
     """Groups again, by the text itself, the fingerprint groups that hold different texts."""
     mixed = grouped.join(differing, "id").select("print", "length").distinct()
-    again = grouped.join(mixed, ["print", "length"], "left_semi").select("id", "print", "length", "sha256")
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    texts = again.join(own, "id").select("id", "print", "length", "sha256",
-                                         F.coalesce(lower, F.lit("")).alias("text"))
-    by_text = texts.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-    right = texts.join(by_text, "text").select(*grouped.columns)
+    again = grouped.join(mixed, ["print", "length"], "left_semi").drop("keep", "group_size")
+    lower = texts.join(again, ["id", "sha256"], "left_semi").dropDuplicates(["id", "sha256"]).withColumn(
+        "text", F.translate("text", *_CASES))
+    whole = again.join(lower, ["id", "sha256"])
+    by_text = whole.groupBy("text").agg(F.max(F.struct("id", "row", "sha256")).alias("keep"), F.count("*").alias("group_size"))
+    right = whole.join(by_text, "text").select(*grouped.columns)
     return grouped.join(mixed, ["print", "length"], "left_anti").select(*grouped.columns).unionByName(right)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, that of the largest id."""
-    gone = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of equal texts, that of the largest id.
+
+    Missing and empty texts are one group; of a row that is stored several times one stays.
+    """
+    found = stored(exact_duplicates(docs, id_col, text_col), "duplicates").select(
+        F.col(id_col).alias("id"), F.col("text_sha256").alias("sha256"), "keep_id", "kept")
+    text = F.coalesce(F.col("doc")[text_col].cast("string"), F.lit(""))
+    own = docs.select(F.struct("*").alias("doc")).select(
+        "doc", F.col("doc")[id_col].cast("long").alias("id"), F.sha2(F.translate(text, *_CASES), 256).alias("sha256"))
+    same = ["id", "sha256"]
+    left = own.join(found.where("id != keep_id").select(*same), same, "left_anti")
+    repeated = found.where("id = keep_id and not kept").select(*same)
+    if not repeated.isEmpty():
+        left = left.join(repeated, same, "left_anti").unionByName(
+            left.join(repeated, same, "left_semi").dropDuplicates(same))
+    return left.select("doc.*")

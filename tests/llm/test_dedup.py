@@ -164,10 +164,21 @@ def test_exact_duplicates_match_brute_force(spark):
     assert exact_dedup.exact_duplicates(df.limit(0)).collect() == []
 
 
+def test_repeated_rows_and_ids(spark):
+    rows = [(1, "a", 0), (1, "a", 0), (1, "A", 0), (2, "b", 0), (2, "c", 0), (3, "c", 0), (4, None, 0), (4, None, 0), (5, "", 0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, sha256 int")
+    got = exact_dedup.exact_duplicates(df).collect()
+    assert len(got) == len(rows) and sum(r.kept for r in got) == 4
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in got) == [
+        (1, 1, 3), (1, 1, 3), (1, 1, 3), (2, 2, 1), (2, 3, 2), (3, 3, 2), (4, 5, 3), (4, 5, 3), (5, 5, 3)]
+    left = exact_dedup.drop_exact_duplicates(df)
+    assert left.columns == df.columns
+    assert sorted((r.doc_id, (r.text or "").lower()) for r in left.collect()) == [(1, "a"), (2, "b"), (3, "c"), (5, "")]
+
+
 def test_equal_fingerprints_of_different_texts_are_told_apart(spark):
-    own = spark.createDataFrame(exact_docs(), "id long, text string")
-    clash = spark.createDataFrame([(i, 1, 1, "-", 9, 10) for i, _ in exact_docs()],
-                                  "id long, print long, length long, sha256 string, keep_id long, group_size long")
-    got = exact_dedup._regrouped(own, clash, own.select("id")).collect()
-    assert {r.id: (r.keep_id, r.group_size) for r in got} == {
+    texts = exact_dedup._texts(spark.createDataFrame(exact_docs(), "id long, text string"), "id", "text")
+    clash = texts.selectExpr("id", "1L print", "1L length", "sha256", "id row", "struct(9L id, 9L row, '' sha256) keep", "10L group_size")
+    got = exact_dedup._regrouped(texts, clash, texts.select("id")).collect()
+    assert {r.id: (r.keep.id, r.group_size) for r in got} == {
         i: v[:2] for i, v in brute_groups(exact_docs()).items()}
