@@ -18,6 +18,8 @@ from panelforge.session import materialize
 
 # A text column with more categories than this is not one-hot encoded (it would not be a
 # category but an identifier), and the fit fails loudly instead of exploding the width.
+# Partial sums of so many partitions are merged by one task.
+MERGED_AT_ONCE = 16
 MAX_CATEGORIES = 10_000
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.DoubleType, T.FloatType, T.DecimalType)
@@ -48,7 +50,8 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     pairwise-complete sums for all pairs at once with numpy matrix products over Arrow
     batches: counts ``M'M``, sums ``X'M``, squares ``(X*X)'M`` and cross products ``X'X``,
     where ``M`` masks nulls and ``X`` holds centred values with nulls as 0.  Each partition
-    emits one row per pair, and one aggregate sums them.  The smallest and largest value of
+    emits one row per pair.  The rows of neighbouring partitions are summed in rounds, without a shuffle,
+    until few are left for the last aggregate, however many partitions the table has.  The smallest and largest value of
     each side over the pair's rows tell a constant side from rounding.  A coefficient that is
     undefined (fewer than two rows, or a constant side) is 0, also on an empty table.
     """
@@ -102,7 +105,25 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             })
 
     schema = "i int, j int, " + ", ".join(f"{c} double" for c in (*sums, *lows, *highs))
-    total = x.mapInArrow(partials, schema).groupBy("i", "j").agg(
+
+    def merged(batches):
+        adds, low, high = np.zeros((len(sums), p * p)), np.full((2, p * p), np.inf), np.full((2, p * p), -np.inf)
+        for rb in batches:
+            at = rb.column("i").to_numpy().astype("int64") * p + rb.column("j").to_numpy()
+            for into, names, add in ((adds, sums, np.add), (low, lows, np.minimum), (high, highs, np.maximum)):
+                for k, c in enumerate(names):
+                    add.at(into[k], at, rb.column(c).to_numpy())
+        at = iu * p + ju
+        yield pa.RecordBatch.from_pydict(
+            {"i": pa.array(iu, pa.int32()), "j": pa.array(ju, pa.int32())}
+            | {c: into[k, at] for into, names in ((adds, sums), (low, lows), (high, highs)) for k, c in enumerate(names)})
+
+    rows = x.mapInArrow(partials, schema)
+    parts = rows.rdd.getNumPartitions()
+    while parts > MERGED_AT_ONCE:
+        parts = -(-parts // MERGED_AT_ONCE)
+        rows = materialize(rows).coalesce(parts).mapInArrow(merged, schema)
+    total = rows.groupBy("i", "j").agg(
         *[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in lows], *[F.max(c).alias(c) for c in highs])
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")

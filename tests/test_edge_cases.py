@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.model.boosting import rounds_since_best
+from panelforge.operators import selection
 from panelforge.operators.quantiles import exact_quantiles
 from panelforge.operators.selection import correlation_pairs
 from panelforge.plans.panel_jobs import canonical_region
@@ -23,6 +24,17 @@ def test_correlation_of_a_side_that_is_constant_where_the_other_is_present(spark
     assert [r.abs_corr for r in correlation_pairs(df.limit(0), ["a", "b", "c"]).collect()] == [0.0] * 3
 
 
+def test_correlations_do_not_depend_on_partitions(spark, monkeypatch):
+    cols = ["a", "b", "c", "d"]
+    rng = np.random.default_rng(4)
+    values = rng.normal(size=(300, 4)).cumsum(axis=1)
+    rows = [[None if rng.random() < 0.1 else float(v) for v in row] for row in values]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    once = {(r.column_a, r.column_b): r.abs_corr for r in correlation_pairs(df.coalesce(1), cols).collect()}
+    monkeypatch.setattr(selection, "MERGED_AT_ONCE", 3)
+    assert {(r.column_a, r.column_b): r.abs_corr for r in correlation_pairs(df.repartition(40), cols).collect()} == pytest.approx(once)
+
+
 def test_canonical_region_can_be_written(spark, sf_small):
     path = output_path(spark, "test-region")
     result = canonical_region(spark, sf_small)
