@@ -9,6 +9,9 @@ Links are found on the full shingle sets in two steps.  First each member of a b
 with the bucket's centre, which joins most groups at the cost of one pair a member.  Then, in every
 bucket that still holds several components, each member outside the largest one is compared with all
 members of other components, so that no link between two documents that share a bucket is lost.
+
+Pages of one template crowd buckets without being similar enough.  Of a crowded bucket, only documents
+that share one of their rarest shingles are compared, which two similar documents always do.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.llm.components import connected_components
@@ -106,34 +109,83 @@ def _candidates(buckets: DataFrame) -> DataFrame:
             .select("a", F.col("id").alias("b")).distinct())
 
 
-def _cells(buckets: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(key, cell, id, component, probe)``: who is still to be compared with whom.
+def _unsettled(groups: DataFrame) -> DataFrame:
+    """``(key, largest, rows, columns)`` for every group of ``(id, n, key, component)`` left to compare.
 
-    In each cell all ``probe`` members, those outside the bucket's largest component, are compared
-    with all members.  A bucket's probes are cut into ``rows`` blocks and its members into ``columns``
-    blocks; every pair of blocks is a cell.  Buckets of two were settled by their centre, and of
-    buckets with the same members one is enough.
+    ``largest`` is the group's largest component.  The members outside it weigh ``rows`` blocks, all
+    members ``columns`` blocks.  Groups of two need no more than one comparison and were settled by
+    their centre where they are buckets; of groups with the same members one is enough.
     """
-    now = buckets.join(labels, "id", "left").select("id", "n", "key", F.coalesce("component", "id").alias("component"))
-    parts = now.groupBy("key", "component").agg(
+    parts = groups.groupBy("key", "component").agg(
         F.count("*").alias("members"), F.sum(F.col("n") + 100).alias("weight"),
         F.bit_xor(F.xxhash64("id")).alias("set_a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("set_b"))
     blocks = lambda weight: F.ceil(weight / BLOCK_SHINGLES).cast("int")
     split = parts.groupBy("key").agg(
         F.count("*").alias("parts"), F.sum("members").alias("members"), F.sum("weight").alias("weight"),
         F.bit_xor("set_a").alias("set_a"), F.bit_xor("set_b").alias("set_b"),
-        F.max(F.struct("weight", "component")).alias("top")).where("parts > 1 and members > 2")
-    split = split.groupBy("members", "set_a", "set_b").agg(F.min(F.struct(
+        F.max(F.struct("weight", "component")).alias("top")).where("parts > 1")
+    return split.groupBy("members", "set_a", "set_b").agg(F.min(F.struct(
         "key", F.col("top.component").alias("largest"), blocks(F.col("weight") - F.col("top.weight")).alias("rows"),
-        blocks(F.col("weight")).alias("columns"))).alias("s")).select("s.*")
+        blocks(F.col("weight")).alias("columns"), "members")).alias("s")).select("s.*")
+
+
+def _cells(groups: DataFrame, split: DataFrame) -> DataFrame:
+    """``(key, cell, id, component, probe)``: who is still to be compared with whom.
+
+    In each cell all ``probe`` members, those outside the group's largest component, are compared
+    with all members.  A group's probes are cut into ``rows`` blocks and its members into ``columns``
+    blocks; every pair of blocks is a cell.
+    """
     row, column = F.pmod(F.xxhash64("id", F.lit(2)), "rows"), F.pmod(F.xxhash64("id", F.lit(3)), "columns")
     as_member = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: r * F.col("columns") + column)
     as_probe = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: row * F.col("columns") + c)
-    return (now.join(split, "key").withColumn("probe", F.col("component") != F.col("largest"))
+    return (groups.join(split, "key").withColumn("probe", F.col("component") != F.col("largest"))
             .select("key", F.explode(F.when(F.col("probe"), F.array_union(as_member, as_probe)).otherwise(as_member))
                     .alias("cell"), "id", "component", "probe"))
 
 
+def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i, words in enumerate(word_hashes(as_bytes(batch.column(1)))):
+            found = np.unique(shingles(words, SHINGLE_WORDS)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(batch.column(0)[i], len(found)), pa.repeat(len(found), len(found)), pa.array(found)],
+                ["id", "n", "key"])
+
+
+def _rare_shingles(texts: DataFrame) -> DataFrame:
+    """``(id, n, key)``: the shingles by which similar documents of ``texts(id, text)`` find each other.
+
+    Two documents of similarity 0.75 share at least 0.75 of the shingles of either.  With shingles
+    ordered from common to rare, the rarest one they share therefore comes after the first 0.75 of
+    both, less one.  The shingles from there on are returned, without those that no other document has.
+    """
+    every = stored(texts.mapInArrow(_all_shingles, "id long, n long, key long"), "shingles")
+    common = every.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1")
+    order = Window.partitionBy("id").orderBy(F.desc("documents"), "key")
+    return (every.join(common, "key").withColumn("rank", F.row_number().over(order))
+            .where(SIMILAR[1] * F.col("rank") >= SIMILAR[0] * F.col("n")).select("id", "n", "key"))
+
+
+def _comparisons(buckets: DataFrame, labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """The cells of all buckets that hold several components.
+
+    A bucket is crowded if its members outside the largest component fill more than one block: its
+    cells would grow with the square of its members.  These meet by their rare shingles instead.
+    """
+    placed = lambda groups: groups.join(labels, "id", "left").select(
+        "id", "n", "key", F.coalesce("component", "id").alias("component"))
+    now = placed(buckets)
+    split = stored(_unsettled(now).where("members > 2"), "unsettled")
+    cells = _cells(now, split.where("rows = 1"))
+    crowded = split.where("rows > 1")
+    if crowded.isEmpty():
+        return cells
+    members = buckets.join(crowded, "key", "left_semi").select("id").distinct()
+    rare = placed(stored(_rare_shingles(texts.join(members, "id", "left_semi")), "rare-shingles"))
+    return cells.unionByName(_cells(rare, _unsettled(rare)))
+
+
 def _joined(cell: pa.Table) -> pa.Table:
     """Links that join the components of a cell, one for each two components that become one."""
     ids, component = cell.column("id").to_numpy(), cell.column("component").to_numpy().copy()
@@ -185,7 +237,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_confirmed, "a long, b long"), "links")
     labels = connected_components(links)
-    more = stored(stored(_cells(buckets, labels), "cells").join(texts, "id").groupBy("key", "cell")
+    more = stored(stored(_comparisons(buckets, labels, texts), "cells").join(texts, "id").groupBy("key", "cell")
                   .applyInArrow(_joined, "a long, b long"), "links")
     if not more.isEmpty():
         labels = connected_components(links.unionByName(more))

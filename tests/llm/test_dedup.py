@@ -90,15 +90,35 @@ def test_similar_documents_meet_beside_others_in_all_their_buckets(spark):
 
 def test_blocks_of_a_bucket_bring_all_pairs_of_components_together(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
-    buckets = spark.createDataFrame([(i, 50, 7) for i in range(60)], "id long, n long, key long")
-    labels = spark.createDataFrame([(i, 0) for i in range(30)], "id long, component long")
+    groups = spark.createDataFrame([(i, 50, 7, 0 if i < 30 else i) for i in range(60)],
+                                   "id long, n long, key long, component long")
     cells = {}
-    for r in near_dedup._cells(buckets, labels).collect():
+    for r in near_dedup._cells(groups, near_dedup._unsettled(groups)).collect():
         cells.setdefault(r.cell, []).append(r)
     met = {(a.id, b.id) for c in cells.values() for a in c if a.probe for b in c}
     assert len(cells) > 1 and met >= {(a, b) for a in range(30, 60) for b in range(60)}
 
 
+def test_pages_of_one_template_are_compared_by_their_rare_shingles(spark, monkeypatch):
+    """Similar pages are found among many that share only the template, whose texts are not copied around."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 5000)
+    copied = []
+    stored = near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df, name: copied.append((name, stored(df, name))) or copied[-1][1])
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(210)]
+    pages = [template + [f"p{n}-{i}" for i in range(90)] for n in range(150)]
+    pages += [edited(pages[n], n % 12, rng) for n in range(0, 150, 10)]
+    docs = [(i, " ".join(p)) for i, p in enumerate(pages)]
+    rng.shuffle(docs)
+    want = brute_components(docs)
+    assert 150 <= len({root for _, root, _ in want.values()}) < 165
+    got = near_dedup.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r[0]: tuple(r)[1:] for r in got.collect()} == want
+    tables = dict(copied)
+    assert "rare-shingles" in tables and tables["cells"].count() < 2 * len(docs)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_dedup.near_duplicates(empty).collect() == []
