@@ -1,8 +1,8 @@
 """Document quality by attention-based multiple-instance learning.
 
-A document is a bag of passages and only the bag has a label.  Every passage is encoded by how its
-characters follow each other and how often its words repeat; gated attention learns which passages
-decide the label, and the weighted sum of the encodings gives the document's score.  Encoding and
+A document is a bag of passages and only the bag has a label.  Every passage is encoded by its words
+and letter triples, counted in hashed slots that each have a learned vector, by how kinds of characters
+follow each other and by how often words repeat; gated attention learns which passages decide the label, and the weighted sum of the encodings gives the document's score.  Encoding and
 scoring run on all documents in Spark; the small network is fitted on a bounded sample.
 """
 
@@ -22,6 +22,9 @@ PASSAGE_BYTES = 512
 HIDDEN = 16
 # The fit uses at most about this many labelled documents, drawn by a hash of their id.
 MAX_LABELLED = 4000
+# Of a longer document the fit sees this many passages, evenly spread.  With the limit above, the sample
+# takes at most MAX_LABELLED * FITTED_PASSAGES * FEATURES * 4 bytes (about 150 MB) on the driver.
+FITTED_PASSAGES = 16
 
 _KINDS = np.full(256, 6, np.int64)  # other signs
 _KINDS[ord("a") : ord("z") + 1] = 0
@@ -31,27 +34,46 @@ _KINDS[[32, 9, 11, 12]] = 3
 _KINDS[[10, 13]] = 4
 _KINDS[[ord(c) for c in ".,;:'?-()"]] = 5
 _KINDS[128:] = 7
-FEATURES = 64 + 4
+# Words and letter triples are counted in this many slots each.
+SLOTS = 256
+FEATURES = 64 + 4 + 2 * SLOTS
+
+
+def triple_slots(text: bytes) -> np.ndarray:
+    """The slot of every three neighbouring bytes, A-Z counted as a-z."""
+    codes = np.frombuffer(text.lower(), np.uint8).astype(np.uint32)
+    triples = codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]
+    return (triples * np.uint32(2654435761) >> np.uint32(24)).astype(np.int64)
 
 
 def encode(text: bytes, words: np.ndarray) -> np.ndarray:
-    """One row per passage: frequencies of character-kind pairs, word repetition and length."""
+    """One row per passage: shares of character-kind pairs, word repetition, length, shares of words and triples.
+
+    Shares enter as square roots, which keeps frequent ones from drowning the others.
+    """
     n = len(text)
     if n == 0 or len(words) == 0:
         return np.zeros((1, FEATURES), np.float32)
     passages = max(1, round(n / PASSAGE_BYTES))
+    out = np.zeros((passages, FEATURES), np.float32)
+
+    def shares(where: np.ndarray, slots: np.ndarray, width: int) -> np.ndarray:
+        counts = np.bincount(where * width + slots, minlength=width * passages).reshape(-1, width)
+        return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True)))
+
     kinds = _KINDS[np.frombuffer(text, np.uint8)]
     place = np.arange(n) * passages // n
-    pairs = np.bincount(place[1:] * 64 + kinds[1:] * 8 + kinds[:-1], minlength=64 * passages).reshape(-1, 64)
-    out = np.zeros((passages, FEATURES), np.float32)
-    out[:, :64] = np.sqrt(pairs / np.maximum(1, pairs.sum(axis=1, keepdims=True)))
-    # Words are spread over the passages evenly, which is close enough for counting repeats.
+    out[:, :64] = shares(place[1:], kinds[1:] * 8 + kinds[:-1], 64)
+    # Words are spread over the passages evenly, which is close enough for counting them.
     where = np.arange(len(words)) * passages // len(words)
     counts = np.maximum(1, np.bincount(where, minlength=passages))
     for i, lag in enumerate((1, 2, 3)):
         same = words[lag:] == words[:-lag]
         out[:, 64 + i] = np.bincount(where[lag:], weights=same, minlength=passages) / counts
     out[:, 67] = np.log(n / passages / counts)
+    out[:, 68 : 68 + SLOTS] = shares(where, (words % np.uint64(SLOTS)).astype(np.int64), SLOTS)
+    if n > 2:
+        out[:, 68 + SLOTS :] = shares(place[2:], triple_slots(text), SLOTS)
     return out
 
 
@@ -129,10 +151,16 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 30, batch: int
     return model
 
 
+def _spread(passages: np.ndarray) -> np.ndarray:
+    """At most FITTED_PASSAGES of the passages, at even distances."""
+    n = len(passages)
+    return passages if n <= FITTED_PASSAGES else passages[np.arange(FITTED_PASSAGES) * n // FITTED_PASSAGES]
+
+
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = as_bytes(batch.column(2))
-        bags = [encode(t, w).astype("<f4").tobytes() for t, w in zip(texts, word_hashes(texts))]
+        bags = [_spread(encode(t, w)).astype("<f4").tobytes() for t, w in zip(texts, word_hashes(texts))]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bags, pa.binary())],
                                          ["id", "label", "bag"])
 
@@ -141,8 +169,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   label_col: str = "quality", max_labelled: int = MAX_LABELLED) -> QualityModel:
     """A model fitted on labelled documents; the text is its only input.
 
-    At most about ``max_labelled`` labelled documents are used, drawn evenly by a hash of the id,
-    so their ids may be broadcast and their encodings fit the driver at any corpus size.
+    At most about ``max_labelled`` labelled documents are used, drawn evenly by a hash of the id, and
+    ``FITTED_PASSAGES`` passages of each, so their ids may be broadcast and their encodings fit the
+    driver at any corpus size and length of text.  Documents without a label are not used; without
+    any labelled document every score is 0.5.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
@@ -152,7 +182,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
             .join(F.broadcast(drawn), "id").select("id", "label", "text")
             .mapInArrow(_encoded, "id long, label double, bag binary").collect())
     rows.sort(key=lambda r: (r.id, r.label))
-    bags = [np.frombuffer(r.bag, "<f4").reshape(-1, FEATURES).astype(np.float64) for r in rows]
+    bags = [np.frombuffer(r.bag, "<f4").reshape(-1, FEATURES) for r in rows]
     return fit(bags, np.array([r.label for r in rows]))
 
 
@@ -176,7 +206,10 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 
 def keep_good(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that the model scores below 0.5."""
+    """``docs`` without the documents that the model scores below 0.5, all columns as they were.
+
+    Missing and empty texts are judged as in :func:`score_quality`, and repeated rows alike.
+    """
     columns = docs.columns
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

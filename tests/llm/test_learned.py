@@ -2,11 +2,15 @@
 
 import itertools
 import os
+import random
+import string
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from panelforge.llm import jobs, language, quality
+from panelforge.llm.hashing import word_hashes
 
 
 def test_quality_gradients_match_differences():
@@ -35,6 +39,47 @@ def test_quality_without_labels():
     assert model.forward(quality.encode(b"", np.zeros(0)), np.array([0]))["score"][0] == 0.5
 
 
+def encoded(text):
+    return quality.encode(text.encode(), next(word_hashes([text.encode()])))
+
+
+def test_passages_count_words_and_letter_triples():
+    text = "The cat sat on the mat; the cat slept."
+    (row,) = encoded(text)
+    words = Counter(int(next(word_hashes([w.encode()]))[0]) % quality.SLOTS for w in text.split())
+    low = text.lower().encode()
+    triples = Counter(int(quality.triple_slots(low[i : i + 3])[0]) for i in range(len(low) - 2))
+    for counts, at in ((words, 68), (triples, 68 + quality.SLOTS)):
+        want = [np.sqrt(counts[i] / counts.total()) for i in range(quality.SLOTS)]
+        assert np.allclose(row[at : at + quality.SLOTS], want)
+
+
+def test_prose_and_random_letters_score_differently(spark):
+    """Both kinds of text, made up for the test, have the same lengths of words."""
+    rng = random.Random(2)
+    common = "the of and to in is that for was with as on be at by this had not are but from or have an they".split()
+    prose = [" ".join(rng.choices(common, k=60)) for _ in range(120)]
+    noise = ["".join(c if c == " " else rng.choice(string.ascii_lowercase) for c in t) for t in prose]
+    rows = [(i, t, i % 2) for i, t in enumerate(t for pair in zip(noise, prose) for t in pair)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
+    model = quality.train_quality(docs.where("doc_id < 160"), docs.selectExpr("doc_id", "score quality"))
+    got = quality.score_quality(docs.where("doc_id >= 160"), model).collect()
+    assert len(got) == 80 and all(r.predicted == r.doc_id % 2 for r in got)
+    kept = quality.keep_good(docs, model)
+    assert kept.columns == docs.columns and {r.score for r in kept.where("doc_id >= 160").collect()} == {1}
+
+
+def test_quality_of_odd_texts(spark):
+    model = quality.QualityModel.fresh(np.zeros(quality.FEATURES), np.ones(quality.FEATURES), 0.4)
+    model.parts["out"] = np.linspace(-1, 1, quality.HIDDEN)
+    texts = [None, "", " \n", "a", "ab", "word " * 200_000, "x" * 1_000_000, "same", "same"]
+    docs = spark.createDataFrame([(min(i, 7), t, "k") for i, t in enumerate(texts)], "doc_id long, text string, id string")
+    got = [r.score for r in quality.score_quality(docs, model).orderBy("doc_id").collect()]
+    assert len(got) == len(texts) and all(0 <= s <= 1 for s in got)
+    assert got[0] == got[1] == got[2] and got[7] == got[8]
+    assert quality.score_quality(docs.limit(0), model).collect() == []
+
+
 def test_held_out_quality(spark, sf_mid):
     rows = jobs.document_quality(spark, sf_mid).join(spark.read.parquet(f"{sf_mid}/labels.parquet"), "doc_id")
     held = rows.where("held_out and quality is not null").collect()
