@@ -15,27 +15,34 @@ Panel records
 
 Export lines
     A data line can only be parsed with its file's header, which may arrive in an earlier or
-    a later batch.  Headers are kept in a small side table; lines whose header has not
-    arrived wait in a pending table and are parsed in the batch that brings the header.
+    a later batch.  The stream keeps each file's header as keyed state, and with it the lines that
+    came before the header; they are passed on in the batch that brings it.  A batch therefore
+    reads no earlier batch.  A file's lines are dealt over ``LANES`` keys, each of which gets the
+    header, so that one huge file is not one task's work.  State holds ``LANES`` copies of a header
+    per file and no line that was parsed.  Nothing expires, so a line may be late by any time.
     Every line is parsed exactly once, with the same rules as the batch load.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelforge.sources import export
 from panelforge.spec import PANEL_COLUMNS
 
 PANEL_KEY = ("client_id", "Month")
-LINE_COLUMNS = ("file_name", "line_no", "line", "received_at")
 BATCH = "batch"
 DELIVERIES = "deliveries"
+LANES = 16
 
 
 def panel_schema() -> T.StructType:
@@ -56,17 +63,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .parquet(path))
 
 
-def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Add nothing to a batch-partitioned table, so that it exists when the first batch reads it."""
-    spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("long")).limit(0) \
-        .write.mode("append").partitionBy(BATCH).parquet(path)
-
-
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(full).parquet(path)
-
-
 # --- panel records ----------------------------------------------------------------------------
 
 def first_records(df: DataFrame, deliveries: Column) -> DataFrame:
@@ -115,43 +111,60 @@ def ingest_panel_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str) ->
 
 # --- export lines -----------------------------------------------------------------------------
 
-def _export_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    spark = batch.sparkSession
-    schema = export_line_schema()
-    lines = batch.select(*LINE_COLUMNS)
-    headers_path, pending_path = f"{out_dir}/headers", f"{out_dir}/pending"
-    earlier_headers = _read_batches(spark, headers_path, schema).where(F.col(BATCH) < batch_id)
-    earlier_pending = _read_batches(spark, pending_path, schema).where(F.col(BATCH) < batch_id)
-
-    new_headers = lines.where(F.col("line_no") == 1)
-    known = earlier_headers.select("file_name").unionByName(new_headers.select("file_name"))
-    ready = lines.join(known, "file_name", "left_semi")
-    waiting = lines.join(known, "file_name", "left_anti")
-    released = earlier_pending.join(new_headers.select("file_name"), "file_name", "left_semi")
-    header_rows = earlier_headers.join(ready.select("file_name"), "file_name", "left_semi")
-    to_parse = ready.unionByName(released.select(*LINE_COLUMNS)).unionByName(
-        header_rows.select(*LINE_COLUMNS))
-
-    _write_batch(new_headers, headers_path, batch_id)
-    _write_batch(waiting, pending_path, batch_id)
-    parsed = export.parse(to_parse).persist()
-    _write_batch(export.typed_records(parsed), f"{out_dir}/records", batch_id)
-    _write_batch(export.rejects(parsed), f"{out_dir}/rejects", batch_id)
-    parsed.unpersist()
+def _release(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The lines of one file and lane that can be parsed now, after a copy of their header.
+
+    State is the header and, while there is none, the lines that wait for it, both as JSON.
+    """
+    header, waiting = map(json.loads, state.get) if state.exists else (None, [])
+    sent = False
+    for batch in batches:
+        lines = batch[["line_no", "line", "received"]]
+        is_header = lines["line_no"] == "1"
+        if header is None and is_header.any():
+            header = lines[is_header].iloc[0].tolist()
+        rows = lines[~is_header].to_numpy().tolist()
+        if header is None:
+            waiting += rows
+        elif waiting or rows:
+            ready = pd.DataFrame([*([] if sent else [header]), *waiting, *rows], columns=lines.columns, dtype=object)
+            ready.insert(0, "file_name", key[0])
+            yield ready
+            sent, waiting = True, []
+    state.update((json.dumps(header), json.dumps(waiting)))
+
+
+def lines_with_header(stream: DataFrame) -> DataFrame:
+    """Export lines in the order in which they can be parsed: none before its file's header.
+
+    Each batch holds the header of every file that it has lines of, once per lane.
+    """
+    number = F.coalesce("line_no", F.lit(0))
+    lanes = F.when(number == 1, F.sequence(F.lit(0), F.lit(LANES - 1))).otherwise(
+        F.array(F.pmod(number, F.lit(LANES)).cast("int")))
+    # Numbers and times travel as text, which pandas keeps as it is, nulls included.
+    dealt = stream.select("file_name", F.explode(lanes).alias("lane"), F.col("line_no").cast("string"), "line",
+                          F.unix_micros("received_at").cast("string").alias("received"))
+    released = dealt.groupBy("file_name", "lane").applyInPandasWithState(
+        _release, "file_name string, line_no string, line string, received string",
+        "header string, waiting string", "append", GroupStateTimeout.NoTimeout)
+    return released.select("file_name", F.col("line_no").cast("long"), "line",
+                           F.timestamp_micros(F.col("received").cast("long")).alias("received_at"))
 
 
 def start_export_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the export stream: parsed records, rejects, headers and pending lines per batch."""
-    spark = stream.sparkSession
-    for side in ("headers", "pending"):
-        _ensure_table(spark, f"{out_dir}/{side}", export_line_schema())
+    """Start the export stream; each batch's records and rejects go to tables under ``out_dir``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _export_batch(batch, batch_id, out_dir)
-
-    writer = stream.select(*LINE_COLUMNS).writeStream.option("checkpointLocation", checkpoint_dir) \
-        .foreachBatch(sink)
+        batch.persist()
+        parsed = export.parse(batch).persist()
+        _write_batch(export.typed_records(parsed), f"{out_dir}/records", batch_id)
+        _write_batch(export.rejects(parsed), f"{out_dir}/rejects", batch_id)
+        parsed.unpersist()
+        batch.unpersist()
+
+    writer = lines_with_header(stream).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -4,6 +4,7 @@ are cut into batches, and survive a stop and restart without loss or duplicates.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -126,3 +127,18 @@ def test_export_stream_matches_batch_parse(spark):
         assert got.exceptAll(want.select(*got.columns)).count() == 0
         rej = ingest.export_rejects(spark, f"{run}/out")
         assert sorted(r["line_no"] for r in rej.collect()) == [2, 3]
+
+
+def test_export_lines_wait_for_their_header_across_a_restart(spark):
+    lines = _export_lines(spark).where("file_name = 'f1.txt'")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    counts = []
+    for name, part in (("a", "line_no != 1"), ("b", "line_no = 1")):
+        lines.where(part).coalesce(1).write.parquet(f"{run}/landing/{name}")
+        stream = _stream(spark, f"{run}/landing", ingest.export_line_schema())
+        ingest.finish(ingest.start_export_ingest(stream, f"{run}/out", f"{run}/ckpt"))
+        counts.append(sum(len(files) for _, _, files in os.walk(f"{run}/out/records/batch=0")))
+    assert counts == [0, 0]
+    assert [(r.client_id, r.line_no, r.received_at.hour) for r in ingest.export_records(spark, f"{run}/out").collect()] == [
+        (7, 2, 1)]
+    assert [r.line_no for r in ingest.export_rejects(spark, f"{run}/out").collect()] == [3]
