@@ -1,20 +1,20 @@
 """Licence texts in documents: MinHash bands over overlapping windows, then exact containment.
 
-A document's words are cut into blocks a quarter as long as a licence template, and every five
-neighbouring blocks make a window, so a template that occurs anywhere fills most of some window.
-Each band keeps the smallest hash of the window's word shingles under its own scrambling; a template
-with the same smallest hash in any band is retrieved.  Its shingles are then looked for one by one in
-the window, and it counts as present if at least 0.75 of them are there.  Short templates, which a
-window would hide among other words, are retrieved wherever one of their shingles occurs.
+A document's words are read in windows about as long as each licence template, overlapping so closely
+that a template which occurs anywhere fills at least four fifths of some window.  Each band keeps the
+smallest hash of the window's word shingles under its own scrambling; a template with the same smallest
+hash in any band is retrieved.  Its shingles are then looked for one by one in the window, and it counts
+as present if at least 0.75 of them are there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.llm.hashing import as_bytes, mix, shingles, word_hashes
@@ -22,13 +22,10 @@ from panelforge.llm.license_texts import TEMPLATES
 
 SHINGLE_WORDS = 5
 CONTAINED = 0.75
-# Templates of up to this many shingles are retrieved by each of them.
-SHORT = 32
-# A window is at most 1.33 times as long as a longer template.  One of which 0.75 is in a window has
-# similarity of at least 0.47 with it, so that all 16 bands miss it with probability 0.53**16 = 4e-5;
-# a complete one is missed with 0.25**16.
+# A window is at most 1.25 times as long as its template.  One of which 0.75 is in a window has similarity
+# of at least 0.5 with it, so that all 16 bands miss it with probability 0.5**16 = 2e-5; a complete one is
+# missed with 0.2**16 = 7e-12.
 BANDS = 16
-BLOCKS = 5
 # Longer texts are read in stretches of this many words, overlapping by the longest window.
 STRETCH = 1 << 15
 _FACTORS = mix(np.arange(900, 900 + BANDS, dtype=np.uint64)) | np.uint64(1)
@@ -36,32 +33,32 @@ _EVERY_BAND = np.arange(BANDS)[:, None]
 
 
 class LicenseIndex:
-    """Templates by block length, with their shingle sets and band minima."""
+    """Templates by window size, with their shingle sets and band minima.
+
+    A window is ``blocks`` neighbouring blocks of ``block`` shingles, a power of two of at most an eighth
+    of the template; one starts at every block.  Many templates share each of the few sizes.
+    """
 
     def __init__(self, templates: Mapping[str, str]) -> None:
-        self.names = list(templates)
-        texts = [shingles(w, SHINGLE_WORDS) for w in
-                 word_hashes([t.encode() for t in templates.values()], letters_only=True)]
-        self.sets = [np.unique(t) for t in texts]
-        self.by_block: dict[int, list[int]] = {}
-        self.by_shingle: dict[int, list[tuple[int, int]]] = {}
-        for i, text in enumerate(texts):
-            # Rounded up, so that some window holds the template wherever it starts.
-            block = max(1, -(-(len(text) - 1) // (BLOCKS - 1)))
-            if len(text) > SHORT:
-                self.by_block.setdefault(block, []).append(i)
-            else:
-                for shingle in self.sets[i].tolist():
-                    self.by_shingle.setdefault(shingle, []).append((i, block))
-        self.short = np.array(sorted(self.by_shingle), np.uint64)
-        self.short_seen = np.zeros(1 << 16, bool)
-        self.short_seen[self.short >> np.uint64(48)] = True
-        self.minima = [(f[:, None] * _FACTORS).min(axis=0) if len(f) else None for f in self.sets]
-        # For each block length and band, which leading 16 bits any template's minimum has.
-        self.seen = {block: np.zeros((BANDS, 1 << 16), bool) for block in self.by_block}
-        for block, members in self.by_block.items():
-            for i in members:
-                self.seen[block][np.arange(BANDS), self.minima[i] >> np.uint64(48)] = True
+        texts = {name: shingles(w, SHINGLE_WORDS) for name, w in
+                 zip(templates, word_hashes([t.encode() for t in templates.values()], letters_only=True)) if len(w)}
+        self.names = list(texts)
+        self.sets = [np.unique(t) for t in texts.values()]
+        # For each size, the templates by band and minimum, and which leading 16 bits those minima have.
+        self.sizes: dict[int, dict[int, dict[tuple[int, int], list[int]]]] = {}
+        for i, text in enumerate(texts.values()):
+            block = 1 << max(0, len(text).bit_length() - 4)
+            blocks = -(-(len(text) + block - 1) // block)
+            minima = self.sizes.setdefault(block, {}).setdefault(blocks, {})
+            for band, least in enumerate((self.sets[i][:, None] * _FACTORS).min(axis=0).tolist()):
+                minima.setdefault((band, least), []).append(i)
+        self.seen = {}
+        for block, sizes in self.sizes.items():
+            for blocks, minima in sizes.items():
+                seen = self.seen[block, blocks] = np.zeros((BANDS, 1 << 16), bool)
+                for band, least in minima:
+                    seen[band, least >> 48] = True
+        self.longest = max((block * blocks for block, blocks in self.seen), default=0)
 
     def find(self, words: np.ndarray) -> list[tuple[str, float, int, int]]:
         """``(licence, share of its shingles, first word, end word)`` in order of place.
@@ -69,15 +66,11 @@ class LicenseIndex:
         Windows of one template that overlap are one occurrence, the best of them.
         """
         text, retrieved = shingles(words, SHINGLE_WORDS), set()
-        longest = BLOCKS * max(self.by_block, default=1)
         for low in range(0, len(text), STRETCH):
-            retrieved |= self._retrieve(text[low : low + STRETCH + longest], low)
-        maybe = np.flatnonzero(self.short_seen[text >> np.uint64(48)])
-        for at in maybe[np.isin(text[maybe], self.short)].tolist():
-            retrieved.update((i, at, block) for i, block in self.by_shingle[int(text[at])])
+            retrieved |= self._retrieve(text[low : low + STRETCH + self.longest], low)
         out, last = [], {}
-        for i, low, block in sorted(retrieved):
-            window = text[low : low + BLOCKS * block]
+        for i, low, length in sorted(retrieved):
+            window = text[low : low + length]
             hits = np.flatnonzero(np.isin(window, self.sets[i]))
             share = len(np.unique(window[hits])) / len(self.sets[i])
             if share < CONTAINED:
@@ -92,17 +85,41 @@ class LicenseIndex:
         return sorted([*out, *last.values()], key=lambda m: (m[2], m[0]))
 
     def _retrieve(self, text: np.ndarray, offset: int) -> set[tuple[int, int, int]]:
-        """``(template, first shingle of the window, block length)`` of all band matches."""
-        scrambled, out = text * _FACTORS[:, None], set()
-        for block, members in self.by_block.items():
-            least = np.minimum.reduceat(scrambled, np.arange(0, len(text), block), axis=1) if block > 1 else scrambled.copy()
-            for _ in range(BLOCKS - 1):
-                np.minimum(least[:, :-1], least[:, 1:], out=least[:, :-1])
-            for band, at in np.argwhere(self.seen[block][_EVERY_BAND, least >> np.uint64(48)]).tolist():
-                out.update((i, offset + at * block, block) for i in members if self.minima[i][band] == least[band, at])
+        """``(template, first shingle of the window, its length)`` of all band matches."""
+        # Each band's smallest scrambled hash of every block, then of every run of ``reach`` blocks.
+        least, size, out = text * _FACTORS[:, None], 1, set()
+        for block, sizes in sorted(self.sizes.items()):
+            while size < block:
+                least, size = np.minimum.reduceat(least, np.arange(0, least.shape[1], 2), axis=1), 2 * size
+            run, reach = least, 1
+            for blocks, minima in sorted(sizes.items()):
+                while 2 * reach <= blocks:
+                    run, reach = _joined(run, reach), 2 * reach
+                window = _joined(run, blocks - reach)
+                for band, at in np.argwhere(self.seen[block, blocks][_EVERY_BAND, window >> np.uint64(48)]).tolist():
+                    out.update((i, offset + at * block, block * blocks)
+                               for i in minima.get((band, int(window[band, at])), ()))
         return out
 
 
+def _joined(run: np.ndarray, shift: int) -> np.ndarray:
+    """Minima of every run together with the run that starts ``shift`` blocks later, if there is one."""
+    if not 0 < shift < run.shape[1]:
+        return run
+    out = run.copy()
+    np.minimum(run[:, :-shift], run[:, shift:], out=out[:, :-shift])
+    return out
+
+
+def read_templates(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Licence texts from a folder of text files, one licence a file, named after the file.
+
+    The folder is a curated list, read whole to the driver; files without any word are left out.
+    """
+    files = spark.read.text(folder, wholetext=True).select(F.input_file_name().alias("path"), "value").collect()
+    return {unquote(r.path.rsplit("/", 1)[-1]).removesuffix(".txt"): r.value for r in sorted(files) if r.value.strip()}
+
+
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Licences stated in every whole text.

@@ -46,6 +46,28 @@ def test_license_places_in_a_long_text():
     assert found == [("MIT statement", 1.0, 40_000, 40_005)]
 
 
+def test_edited_copies_of_long_licences_from_a_folder_are_found(spark, tmp_path):
+    # Made-up licence texts of up to 6,000 words, stored as files.
+    rng = random.Random(8)
+    for i, n in enumerate([7, 20, 33, 90, 250, 700, 2000, 6000]):
+        (tmp_path / f"Licence {i}.txt").write_text(" ".join(f"l{i}x{rng.randrange(n)}" for _ in range(n)))
+    (tmp_path / "empty.txt").write_text(" ")
+    templates = licenses.read_templates(spark, str(tmp_path))
+    assert sorted(templates) == [f"Licence {i}" for i in range(8)]
+    index, wanted, missed = licenses.LicenseIndex(templates), 0, 0
+    for round_ in range(40):
+        for name, text in templates.items():
+            own = text.split()
+            for _ in range(len(own) // 25):
+                own[rng.randrange(len(own))] = "changed"
+            doc = f"{filler(rng, rng.randint(0, 300))} {' '.join(own)} {filler(rng, 90)}"
+            found = {m[0] for m in index.find(next(word_hashes([doc.encode()], letters_only=True)))}
+            assert found <= {name}
+            wanted += contained(text, doc) >= 0.75
+            missed += contained(text, doc) >= 0.75 and not found
+    assert wanted > 200 and missed == 0
+
+
 def made_up_items(rng):
     return [(i, filler(rng, rng.choice([3, 15, 40, 150])), filler(rng, 6) if i % 3 else None) for i in range(60)] + [
         (60, None, None), (61, "", None)]
