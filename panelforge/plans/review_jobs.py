@@ -1,5 +1,5 @@
-"""Reviews of the panel before it is used: faulty records, drift between months, and what an
-export would change."""
+"""Reviews of the panel before it is used: faulty records, drift between months, what an export
+would change, and region spellings."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.ranking import running_sums
+from panelforge.operators.similarity import similar_texts
 from panelforge.plans.common import DEDUPED_SQL, records, sql_with
 from panelforge.plans.export_jobs import EXPORTED_SQL
 from panelforge.session import materialize, output_path
 from panelforge.sources import export
-from panelforge.sources.tables import read_export_lines
+from panelforge.sources.tables import read_export_lines, read_panel, read_region_aliases
 from panelforge.spec import BANK_PANEL, EXPORT_COLUMNS, OPERATION_FIELDS, PANEL_COLUMNS, TRANSACTION_FIELDS
 
 SPEC = BANK_PANEL
@@ -183,3 +184,51 @@ def export_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return panel.join(latest, list(KEYS)).select(
         *KEYS, F.inline(F.array_compact(F.array(*[change(c) for c in VALUE_COLUMNS]))))
+
+
+# --- region spellings --------------------------------------------------------------------------
+
+SPELLING_SIMILARITY = 0.6
+
+REVIEW_REGION_SPELLINGS_SQL = f"""
+WITH spellings AS (
+    SELECT Region AS spelling, count(*) AS records FROM customer_months WHERE Region IS NOT NULL GROUP BY Region
+), aliases AS (
+    SELECT alias, min(region) AS region FROM region_aliases WHERE alias IS NOT NULL GROUP BY alias
+), padded AS (
+    SELECT text, ' ' || lower(trim(text)) || ' ' AS p
+    FROM (SELECT spelling AS text FROM spellings UNION SELECT alias FROM aliases)
+), pairs AS (
+    SELECT text, list_distinct([substr(p, i, 2) FOR i IN range(1, length(p))]) AS pairs FROM padded
+), compared AS (
+    SELECT s.spelling, a.alias, a.region, len(list_intersect(x.pairs, y.pairs)) AS common, len(x.pairs) + len(y.pairs) AS total
+    FROM spellings s JOIN pairs x ON x.text = s.spelling
+    JOIN aliases a ON a.alias <> s.spelling JOIN pairs y ON y.text = a.alias
+), nearest AS (
+    SELECT spelling, alias, region, common / (total - common) AS similarity FROM compared
+    WHERE common / (total - common) >= {SPELLING_SIMILARITY}
+    QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY similarity DESC, alias) = 1
+)
+SELECT s.spelling, s.records, a.region AS mapped_region, n.alias AS similar_alias, n.region AS suggested_region, n.similarity
+FROM spellings s LEFT JOIN aliases a ON a.alias = s.spelling LEFT JOIN nearest n ON n.spelling = s.spelling"""
+
+
+def review_region_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every region spelling delivered, the region it is mapped to, and the one its nearest other alias suggests.
+
+    A spelling without a mapped region is missing from the alias table and takes the suggestion, if there
+    is one; where the two differ, the alias table deserves a look.
+    """
+    spellings = read_panel(spark, data_dir).where("Region IS NOT NULL").groupBy(F.col("Region").alias("spelling")).agg(
+        F.count(F.lit(1)).alias("records"))
+    aliases = read_region_aliases(spark, data_dir).where("alias IS NOT NULL").groupBy("alias").agg(
+        F.min("region").alias("region"))
+    nearest = (similar_texts(spellings, aliases, "spelling", "alias", SPELLING_SIMILARITY)
+               .where("left_text <> right_text").join(aliases, F.col("right_text") == F.col("alias"))
+               .groupBy(F.col("left_text").alias("spelling"))
+               .agg(F.min(F.struct(-F.col("similarity"), "alias", "region", "similarity")).alias("best")))
+    return (spellings.join(aliases.select(F.col("alias").alias("spelling"), F.col("region").alias("mapped_region")),
+                           "spelling", "left")
+            .join(nearest, "spelling", "left")
+            .select("spelling", "records", "mapped_region", F.col("best.alias").alias("similar_alias"),
+                    F.col("best.region").alias("suggested_region"), "best.similarity"))
