@@ -2,7 +2,7 @@
 
 Plan, whatever the number of money fields:
 
-1. keep-first aggregate per (client, month)                    -- shuffle 1, map-side combined
+1. first record per (client, month)                            -- shuffle 1, one row a key and map task
 2. cohort window per client (nine months, anchor eligibility, label) -- shuffle 2
 3. one global aggregate for the sixteen money caps               -- a few scalars to the driver
 4. one per-client aggregate for every feature                    -- reuses shuffle 2's partitioning
