@@ -22,7 +22,7 @@ ONE_HOT_COLUMNS = ("Sex", "Region", "CreditCard_Product")
 def anchor_records(spark: SparkSession, data_dir: str, cols=None) -> DataFrame:
     """Each client's first-delivered record of the anchor month.
 
-    The month filter is pushed into the scan before the keep-first aggregate.
+    The month filter is pushed into the scan before deduplication.
     """
     from panelforge.operators.dedupe import dedupe_keep_first
     from panelforge.sources.tables import read_panel
