@@ -5,13 +5,13 @@ Plan, whatever the number of money fields:
 1. first record per (client, month)                            -- shuffle 1, one row a key and map task
 2. cohort window per client (nine months, anchor eligibility, label) -- shuffle 2
 3. one global aggregate for the sixteen money caps               -- a few scalars to the driver
-4. one per-client aggregate for every feature                    -- reuses shuffle 2's partitioning
+4. every client's features from its records in order             -- reuses shuffle 2's partitioning
 
 Besides the anchor-month activity, each activity column is also summarised over the feature
 months (mean, min, max): the propensity signal lives in sustained activity, not in one month.
 
-The price index is small enough for Spark to broadcast.  Anchor-month attributes, repair values from the
-repair month, first non-null values and all 224 statistics are conditional aggregates in
+The price index has one row a month and is broadcast.  Anchor-month attributes, repair values from the
+repair month, first non-null values and all 224 statistics come from one pass over a client's records in
 step 4, so the panel is never joined to itself.
 
 ``leak_free`` restricts every feature, cap and repair to the training months, so editing a
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from panelforge.functions import scalar as fx
 from panelforge.operators.cleaning import sigma_caps
 from panelforge.operators.cohort import cohort_panel
+from panelforge.operators.histories import summarise
 from panelforge.operators.lookup import require_match
 from panelforge.operators.stats import stat_expr
 from panelforge.session import materialize
@@ -56,7 +57,10 @@ ACTIVITY_FAMILIES = (
 ANCHOR_RAW = (*OPERATION_FIELDS, *TRANSACTION_FIELDS, "CreditCard_Payment_External", "Package_Active")
 # Monthly activity summarised per client over the feature months (mean, min, max).
 ACTIVITY_FIELDS = (*OPERATION_FIELDS, *TRANSACTION_FIELDS, "CreditCard_Payment_External")
-ACTIVITY_STATS = (("mean", F.avg), ("min", F.min), ("max", F.max))
+ACTIVITY_STATS = (("mean", "mean"), ("min", "amin"), ("max", "amax"))
+# Fields that the two debit and credit ratios compare.
+RATIO_FIELDS = ("CreditCard_Total_Spending", "SavingAccount_DebitCard_Spend_Amount",
+                "SavingAccount_Credits_Amounts", "SavingAccount_Debits_Amounts")
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,7 @@ def cleaned_money(cp: DataFrame, price_index: DataFrame, spec: PanelSpec = BANK_
     floors = {f: spec.money_floors[f] for f in spec.money_fields}
     caps = sigma_caps(cp, floors, sigmas)
     idx = price_index.select(F.col(spec.period), F.col("cer").alias("_cer"))
-    joined = cp.join(idx, spec.period, "left")
+    joined = cp.join(F.broadcast(idx), spec.period, "left")
     cer = require_match(F.col("_cer"), F.col(spec.period), "price index")
     out = joined.select(
         *cp.columns,
@@ -135,22 +139,23 @@ def _first(c: str) -> Column:
     return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("Month")))
 
 
-def abt_aggregates(spec: PanelSpec, options: AbtOptions) -> list[Column]:
-    """Every per-client output of the ABT as aggregate expressions (one ``groupBy``)."""
+def client_summaries(rows: DataFrame, spec: PanelSpec, options: AbtOptions) -> DataFrame:
+    """One row per client from its records in order: anchor values under their own names, identity attributes
+    as ``id_{c}``, and under ``m_{f}`` and ``r_{f}`` each money field's own value and statistics."""
     anchor = spec.anchor
-    aggs = [F.max("TGT").cast("int").alias("TGT")]
-    # A client without a value at the anchor month was not active in it.
-    aggs += [_at(anchor, c).alias(c) if c == "Package_Active" else F.coalesce(_at(anchor, c), F.lit(0)).alias(c)
-             for c in activity_names()]
-    aggs += [fn(F.col(c)).cast("double").alias(f"{c}_{name}") for c in ACTIVITY_FIELDS for name, fn in ACTIVITY_STATS]
-    aggs += identity_aggregates(spec, anchor if options.leak_free else spec.repair_period)
-    for f in spec.money_fields:
-        for prefix, name in (("m", f), ("r", f"{f}_CER")):
-            own = _at(anchor, f"{prefix}_{f}") if options.money_from == "anchor" else _first(f"{prefix}_{f}")
-            aggs.append(own.alias(name))
-            aggs += [stat_expr(F.col(f"{prefix}_{f}"), stat).alias(f"{name}_{suffix}")
-                     for suffix, stat in ABT_STATS]
-    return aggs
+    repair = anchor if options.leak_free else spec.repair_period
+    identity = [c for c in IDENTITY_COLUMNS if c not in (spec.entity, "Region", "CreditCard_Product")]
+    at = [(c, c, anchor) for c in dict.fromkeys(["TGT", *ANCHOR_RAW, *PAYMENT_FIELDS, *RATIO_FIELDS])]
+    at += [(f"id_{c}", c, anchor) for c in identity]
+    at += [("_region_r", "Region", repair), ("_product_r", "CreditCard_Product", repair)]
+    stats = [(f"{c}_{name}", c, stat) for c in ACTIVITY_FIELDS for name, stat in ACTIVITY_STATS]
+    for m in (f"{prefix}_{f}" for f in spec.money_fields for prefix in ("m", "r")):
+        if options.money_from == "anchor":
+            at.append((m, m, anchor))
+        else:
+            stats.append((m, m, "first"))
+        stats += [(f"{m}_{suffix}", m, {"min": "amin"}.get(stat, stat)) for suffix, stat in ABT_STATS]
+    return summarise(rows, spec.entity, spec.period, at, stats)
 
 
 def identity_aggregates(spec: PanelSpec, repair) -> list[Column]:
@@ -221,13 +226,16 @@ def money_names(spec: PanelSpec = BANK_PANEL) -> list[str]:
 def build_abt(records: DataFrame, price_index: DataFrame, spec: PanelSpec = BANK_PANEL,
               options: AbtOptions = AbtOptions()) -> DataFrame:
     """The ABT from the deduplicated panel: client_id, anchor activity, TGT, identity, money."""
-    cp = prepared_panel(records, spec, options.leak_free, options.history)
-    rows = cleaned_money(cp, price_index, spec, options.sigmas).select("*", *activity_columns())
-    per_client = rows.groupBy(spec.entity).agg(*abt_aggregates(spec, options))
-    return per_client.select(
-        spec.entity, *activity_names(), *activity_stat_names(), "TGT", *identity_columns(),
-        *money_names(spec)
-    )
+    # Dealt by client before the cohort's windows, which then need no shuffle of their own.  The checkpoint of
+    # the records keeps each client's together and in order, and the broadcast price index moves none.
+    cp = prepared_panel(records.repartition(spec.entity), spec, options.leak_free, options.history)
+    rows = cleaned_money(cp.sortWithinPartitions(spec.entity, spec.period), price_index, spec, options.sigmas)
+    per_client = client_summaries(rows, spec, options).select("*", *activity_columns())
+    # A client without a value at the anchor month was not active in it.
+    activity = [F.col(c) if c == "Package_Active" else F.coalesce(c, F.lit(0)).alias(c) for c in activity_names()]
+    money = [F.col(f"{prefix}_{f}{suffix}").alias(f"{name}{suffix}") for f in spec.money_fields
+             for prefix, name in (("m", f), ("r", f"{f}_CER")) for suffix in ("", *[f"_{s}" for s, _ in ABT_STATS])]
+    return per_client.select(spec.entity, *activity, *activity_stat_names(), "TGT", *identity_columns(), *money)
 
 
 def money_features_long(records: DataFrame, price_index: DataFrame, spec: PanelSpec = BANK_PANEL,
