@@ -168,6 +168,10 @@ def current_panel(spark: SparkSession, table: str) -> DataFrame:
     return stored.join(latest, ["Month", "version"]).select(*EXPECTED, "source")
 
 
+# Hashed keys of up to so many updates are sent to every task.
+BROADCAST_KEYS = 5_000_000
+
+
 def merge_into_panel(spark: SparkSession, table: str, updates: DataFrame) -> None:
     """Merges export records into the kept panel table by client and month.
 
@@ -178,7 +182,16 @@ def merge_into_panel(spark: SparkSession, table: str, updates: DataFrame) -> Non
     touched = updates.select("Month").distinct()
     months = current_panel(spark, table).join(touched, "Month", "left_semi")
     version = spark.read.parquet(table).agg(F.max("version")).first()[0] + 1
-    add_version(upsert(months, updates, ["client_id", "Month"]), table, version)
+    keys = ["client_id", "Month"]
+    updated = updates.select(F.xxhash64(*keys).alias("_updated")).distinct()
+    if updated.count() > BROADCAST_KEYS:
+        add_version(upsert(months, updates, keys), table, version)
+        return
+    # Records that no update can match stay where they are; only the others are shuffled and compared by key.
+    may_match = F.xxhash64(*keys) == F.col("_updated")
+    others = months.join(F.broadcast(updated), may_match, "left_anti")
+    matched = months.join(F.broadcast(updated), may_match, "left_semi")
+    add_version(others.unionByName(upsert(matched, updates, keys)), table, version)
 
 
 def upsert_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelforge.plans import abt
+from panelforge.plans import export_jobs
 from panelforge.plans.export_jobs import add_version, current_panel, merge_into_panel
 from panelforge.spec import BANK_PANEL, EXPORT_COLUMNS
 from panelforge.streaming.ingest import panel_schema
@@ -82,3 +83,15 @@ def test_merging_an_export_twice_changes_nothing_more(spark, panel, tmp_path):
     versions = spark.read.parquet(table).groupBy("Month").agg(F.max("version").alias("v")).collect()
     assert {r.Month for r in versions if r.v == 2} == set(MONTHS[6:8])
     assert {r.v for r in versions} == {0, 2}
+
+
+def test_merge_compares_only_records_that_an_update_can_match(spark, panel, tmp_path, monkeypatch):
+    names = [c for c, _ in EXPORT_COLUMNS]
+    update = panel.select(*names).where("client_id = 3").where(F.col("Month") == MONTHS[6]).select(
+        *names, F.lit(dt.datetime(2019, 5, 1)).alias("received_at"), F.lit(2).cast("long").alias("line_no"))
+    add_version(panel.select(*names, F.lit("panel").alias("source")), str(tmp_path / "panel"), 0)
+    compared, merge = [], export_jobs.upsert
+    monkeypatch.setattr(export_jobs, "upsert", lambda target, *rest: compared.append(target.count()) or merge(target, *rest))
+    merge_into_panel(spark, str(tmp_path / "panel"), update)
+    assert compared == [1]
+    assert current_panel(spark, str(tmp_path / "panel")).count() == panel.count()
