@@ -7,6 +7,8 @@ map-side combining, so no profile ever gathers a whole column in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,29 +108,44 @@ def count_unique_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_counts(panel, panel.columns)
 
 
-def _distinct_key(df: DataFrame, c: str) -> Column:
-    """A text key equal for equal values: -0.0 folds into 0.0 as in grouping, null stays null,
-    and timestamps are told apart as instants, whatever the session's time zone."""
+# So many columns at most are made distinct together, which bounds the values that a task holds at once.
+COLUMNS_AT_ONCE = 8
+
+
+def _distinct_key(df: DataFrame, c: str) -> tuple[str, Column]:
+    """A key equal for equal values, and its type: a number where the values are numbers or times, else text.
+    Grouping takes -0.0 for 0.0; timestamps are told apart as instants, whatever the session's time zone."""
     kind = df.schema[c].dataType
     if isinstance(kind, T.TimestampType):
-        return F.unix_micros(c).cast("string")
-    col = F.col(c) + F.lit(0.0) if isinstance(kind, (T.DoubleType, T.FloatType)) else F.col(c)
-    return col.cast("string")
+        return "long", F.unix_micros(c)
+    if isinstance(kind, T.DateType):
+        return "long", F.unix_date(c).cast("long")
+    if isinstance(kind, T.IntegralType):
+        return "long", F.col(c).cast("long")
+    if isinstance(kind, T.FractionalType) and not isinstance(kind, T.DecimalType):
+        return "double", F.col(c).cast("double")
+    return "string", F.col(c).cast("string")
 
 
 def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """``(column, distinct_values)`` with null as one more value.
 
-    The table is unpivoted to narrow ``(column, value)`` rows and made distinct (partial
-    distinct in every task before the shuffle), then counted per column: one shuffle of the
-    distinct pairs, however many columns, instead of one distinct aggregate per column.
+    A few columns of one type at a time are unpivoted to narrow ``(place, value)`` rows and made distinct
+    (partial distinct in every task before the shuffle), then all are counted per column.
     """
-    long = df.select(*[_distinct_key(df, c).alias(c) for c in cols]).unpivot(
-        [], cols, "column", "value")
-    counts = long.distinct().groupBy("column").agg(F.count(F.lit(1)).alias("distinct_values"))
+    keys: dict[str, list[Column]] = {}
+    for place, c in enumerate(cols):
+        kind, key = _distinct_key(df, c)
+        keys.setdefault(kind, []).append(key.alias(str(place)))
+    found = []
+    for own in keys.values():
+        for i in range(0, len(own), COLUMNS_AT_ONCE):
+            long = df.select(*own[i : i + COLUMNS_AT_ONCE])
+            found.append(long.unpivot([], long.columns, "place", "value").distinct().select("place"))
     # Columns of an empty table have no rows here, and no values.
-    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "place int, column string")
-    return names.join(counts, "column", "left").orderBy("place").select(
+    names = df.sparkSession.createDataFrame([(i, str(i), c) for i, c in enumerate(cols)], "nth int, place string, column string")
+    counts = reduce(DataFrame.unionAll, found).groupBy("place").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return names.join(counts, "place", "left").orderBy("nth").select(
         "column", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"))
 
 
