@@ -123,27 +123,35 @@ FROM shares s JOIN shares q ON q."column" = s."column" AND q.bin = s.bin AND q."
 GROUP BY s."Month", s."column" """)
 
 
+def _tenths(values: DataFrame) -> dict[str, list[float]]:
+    """The distinct tenths of every numeric column's values; a column without values has none."""
+    counts = values.unpivot([], list(DRIFT_COLUMNS), "column", "value").where("value IS NOT NULL").groupBy(
+        "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_sums(counts, ["value"], ["n"], ["column"])
+    edges = ranked.groupBy("column").agg(F.array_distinct(F.array(*[
+        F.min(F.when(F.col("cum_n") * 10 >= F.col("tot_n") * k, F.col("value"))) for k in TENTHS])).alias("edges"))
+    return {r["column"]: r["edges"] for r in edges.collect()}
+
+
 def panel_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability index of every numeric column and month against the anchor month.
 
-    Equal values are counted first and all later steps work on the counts.  Bins end at the tenths
-    of the anchor month's values; nulls are a bin of their own.  Without records at the anchor
-    there is nothing to compare with and ``psi`` is null.
+    Bins end at the tenths of the anchor month's values; nulls are a bin of their own.  Only that month's
+    values are counted one by one, the others just by their bins.  Without records at the anchor there is
+    nothing to compare with and ``psi`` is null.
     """
-    values = [F.col(c).cast("double").alias(c) for c in DRIFT_COLUMNS]
-    counts = materialize(
-        records(spark, data_dir, DRIFT_COLUMNS).unpivot("Month", values, "column", "value")
-        .groupBy("Month", "column", "value").agg(F.count(F.lit(1)).alias("n")))
+    panel = records(spark, data_dir, DRIFT_COLUMNS).select("Month", *[F.col(c).cast("double").alias(c) for c in DRIFT_COLUMNS])
     at_anchor = F.col("Month") == F.lit(SPEC.anchor)
-    ranked = running_sums(counts.where(at_anchor & F.col("value").isNotNull()), ["value"], ["n"], ["column"])
-    edges = ranked.groupBy("column").agg(F.array_distinct(F.array(*[
-        F.min(F.when(F.col("cum_n") * 10 >= F.col("tot_n") * k, F.col("value"))) for k in TENTHS])).alias("edges"))
-    below = F.size(F.filter(F.coalesce("edges", F.array().cast("array<double>")), lambda e: e < F.col("value")))
-    bins = F.when(F.col("value").isNull(), F.lit(NULL_BIN)).otherwise(below)
+    edges = _tenths(panel.where(at_anchor))
+
+    def bin_of(c: str) -> Column:
+        below = sum([(F.col(c) > F.lit(e)).cast("int") for e in edges.get(c, [])], F.lit(0))
+        return F.when(F.col(c).isNull(), F.lit(NULL_BIN)).otherwise(below)
+
+    binned = panel.select("Month", *[bin_of(c).alias(c) for c in DRIFT_COLUMNS]).unpivot("Month", list(DRIFT_COLUMNS), "column", "bin")
     shares = materialize(
-        counts.join(edges, "column", "left").select("Month", "column", "n", bins.alias("bin"))
-        .groupBy("Month", "column").agg(F.sum("n").alias("rows"), F.array(*[
-            F.sum(F.when(F.col("bin") == b, F.col("n")).otherwise(0)) / F.sum("n") for b in BINS]).alias("p")))
+        binned.groupBy("Month", "column").agg(F.count(F.lit(1)).alias("rows"), F.array(*[
+            F.count_if(F.col("bin") == b) / F.count(F.lit(1)) for b in BINS]).alias("p")))
     base = shares.where(at_anchor).select("column", F.col("p").alias("q"))
 
     def term(p, q):
